@@ -1,0 +1,15 @@
+"""DuckDB SQL stating what some queries return, used to test the Spark jobs.
+
+Each ``<query>.sql`` file in this folder is a self-contained statement over
+the landed tables, registered as views under their own names.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+HERE = Path(__file__).parent
+
+
+def oracle_queries() -> dict[str, str]:
+    return {p.stem: p.read_text() for p in sorted(HERE.glob("*.sql"))}
