@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
@@ -71,46 +70,82 @@ def fit_per_series(
     make_estimator: Callable[[], object],
     features: Sequence[str] = MODEL_FEATURES,
     key: str = "market_id",
-    parallelism: int = 8,
+    parallelism: int | None = None,
+    then: Callable[[object, PipelineModel], None] | None = None,
 ) -> dict:
     """One fitted ``PipelineModel`` (assembler and estimator) per series.
 
     The training rows are persisted around the fits and released afterwards.
+    A series holds at most one example per calendar day, so each fit reads its
+    rows as a single partition: the tree learner's many small aggregation jobs
+    then run as one task each instead of one task per input partition, and the
+    fits of different series fill the cores side by side.  ``then(key, model)``
+    runs in the same worker thread right after a fit, for saving or scoring.
     """
+    spark = train.sparkSession
+    threads = parallelism or 2 * spark.sparkContext.defaultParallelism
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         keys = series_keys(train, key)
 
         def fit(k):
             pipe = Pipeline(stages=[VectorAssembler(inputCols=list(features), outputCol="features"), make_estimator()])
-            return k, pipe.fit(train.where(F.col(key) == F.lit(k)))
+            model = pipe.fit(train.where(F.col(key) == F.lit(k)).coalesce(1))
+            if then is not None:
+                then(k, model)
+            return k, model
 
-        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
             return dict(pool.map(fit, keys))
     finally:
         train.unpersist()
 
 
-def save_models(models: dict, path: str) -> None:
-    for k, m in models.items():
-        m.write().overwrite().save(f"{path}/market_id={k}")
+def model_path(path: str, k) -> str:
+    return f"{path}/market_id={k}"
 
 
 def load_models(spark: SparkSession, path: str, keys: Sequence) -> dict:
-    return {k: PipelineModel.load(f"{path}/market_id={k}") for k in keys}
-
-
-def score(models: dict, rows: DataFrame, model_name: str, key: str = "market_id") -> DataFrame:
-    """Predictions for each series' rows by its own model; label stays on the row."""
-    parts = [
-        m.transform(rows.where(F.col(key) == F.lit(k))).select(
-            F.lit(model_name).alias("model"), key, "dt", "label", F.col("prediction").cast("double").alias("prediction")
-        )
-        for k, m in models.items()
-    ]
-    if not parts:
-        return rows.sparkSession.createDataFrame([], "model string, market_id bigint, dt date, label double, prediction double")
-    return reduce(DataFrame.unionByName, parts)
+    return {k: PipelineModel.load(model_path(path, k)) for k in keys}
+
+
+SCORED_SCHEMA = "model string, dt date, label double, prediction double, market_id bigint"
+
+
+def predictions(model: PipelineModel, rows: DataFrame, model_name: str) -> DataFrame:
+    return model.transform(rows).select(
+        F.lit(model_name).alias("model"), "dt", "label", F.col("prediction").cast("double").alias("prediction")
+    )
+
+
+def fit_save_score(
+    train: DataFrame,
+    test: DataFrame,
+    make_estimator: Callable[[], object],
+    model_name: str,
+    models_dir: str | None,
+    scored_dir: str,
+    features: Sequence[str] = MODEL_FEATURES,
+    key: str = "market_id",
+) -> tuple[dict, DataFrame]:
+    """Fit one model per series, save it, and write its predictions of the
+    series' test rows as the series' partition of the scored table.
+
+    Each series is fitted, saved and scored in its own worker thread, and each
+    partition is overwritten whole, so re-running a series replaces its rows.
+    Returns the models and the scored table read back from its files.
+    """
+    spark = train.sparkSession
+
+    def save_and_score(k, model):
+        if models_dir is not None:
+            model.write().overwrite().save(model_path(models_dir, k))
+        rows = test.where(F.col(key) == F.lit(k)).coalesce(1)
+        predictions(model, rows, model_name).write.mode("overwrite").parquet(f"{scored_dir}/{key}={k}")
+
+    models = fit_per_series(train, make_estimator, features, key, then=save_and_score)
+    scored = spark.read.schema(SCORED_SCHEMA).parquet(scored_dir) if models else spark.createDataFrame([], SCORED_SCHEMA)
+    return models, scored.select("model", key, "dt", "label", "prediction")
 
 
 def tree_shapes(spark: SparkSession, models: dict) -> DataFrame:

@@ -19,9 +19,8 @@ from ..operators.models import (
     examples,
     features_as_array,
     fit_per_series,
+    fit_save_score,
     forest,
-    save_models,
-    score,
     tree_shapes,
     with_split,
 )
@@ -49,17 +48,10 @@ def train_test_split(spark: SparkSession, root: str) -> DataFrame:
     return with_split(examples(common.filled_panel(spark, root)).select("market_id", "dt")).select("market_id", "dt", "bucket", "is_train")
 
 
-def _fit_job(spark: SparkSession, root: str, name: str, make, out: str) -> tuple[dict, DataFrame]:
-    ex = split_examples(spark, root)
-    models = fit_per_series(ex.where("is_train"), make)
-    save_models(models, f"{out}/models")
-    scored = store(spark, score(models, ex.where("not is_train"), name), f"{out}/scored", ["market_id"])
-    return models, scored
-
-
 def _metrics_job(spark: SparkSession, root: str, name: str, make, out_dir: str | None) -> DataFrame:
     out = out_dir or job_dir(spark, f"price_model_{name}")
-    _, scored = _fit_job(spark, root, name, make, out)
+    ex = split_examples(spark, root)
+    _, scored = fit_save_score(ex.where("is_train"), ex.where("not is_train"), make, name, f"{out}/models", f"{out}/scored")
     return store(spark, metrics.regression_metrics(scored).select(*METRIC_COLUMNS), f"{out}/metrics")
 
 
@@ -89,11 +81,14 @@ def gbt_regression(spark: SparkSession, root: str) -> DataFrame:
     return shapes.select("market_id", F.col("tree").alias("round"), "weight", "depth", "nodes")
 
 
-def score_holdout(spark: SparkSession, root: str) -> DataFrame:
+def score_holdout(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Each market's test rows predicted by its forest and its boosted model."""
+    out = out_dir or job_dir(spark, "score_holdout")
     ex = split_examples(spark, root)
     train, test = ex.where("is_train"), ex.where("not is_train")
-    parts = [score(fit_per_series(train, make), test, name) for name, make in (("forest", forest), ("boosted", boosted))]
+    parts = [
+        fit_save_score(train, test, make, name, None, f"{out}/{name}")[1] for name, make in (("forest", forest), ("boosted", boosted))
+    ]
     return parts[0].unionByName(parts[1]).select("model", "market_id", "dt", "label", "prediction")
 
 
@@ -101,7 +96,7 @@ LAG_COLUMNS = ["close", "base_volume", "quote_volume", "vwap", "interest", "alt_
 FORECAST_CUTOFF = "2017-06-01"
 
 
-def lagged_forecast(spark: SparkSession, root: str, cutoff: str = FORECAST_CUTOFF) -> DataFrame:
+def lagged_forecast(spark: SparkSession, root: str, cutoff: str = FORECAST_CUTOFF, out_dir: str | None = None) -> DataFrame:
     """Next-day close from the two previous bar days' factors, split at ``cutoff``.
 
     Days before the cut-off train each market's forest; later days are scored.
@@ -120,10 +115,11 @@ def lagged_forecast(spark: SparkSession, root: str, cutoff: str = FORECAST_CUTOF
             *[F.col(c).cast("double").alias(c) for c in features],
         )
     )
+    out = out_dir or job_dir(spark, "lagged_forecast")
     is_test = F.col("dt") >= F.to_date(F.lit(cutoff))
-    models = fit_per_series(rows.where(~is_test), forest, features)
     test = rows.where(is_test)
-    predicted = score(models, test, "forest").select("market_id", "dt", "prediction")
+    _, scored = fit_save_score(rows.where(~is_test), test, forest, "forest", None, f"{out}/scored", features)
+    predicted = scored.select("market_id", "dt", "prediction")
     return test.select("market_id", "dt", "label", "naive").join(predicted, ["market_id", "dt"], "left").select(
         "market_id", "dt", "label", "prediction", "naive"
     )

@@ -35,12 +35,14 @@ def market_files(markets: DataFrame) -> DataFrame:
     return markets.select("market_id", file_name_of(F.col("dataset_code")).alias("file_name"))
 
 
-def classify_lines(bar_lines: DataFrame, markets: DataFrame) -> DataFrame:
+def classify_lines(bar_lines: DataFrame, markets: DataFrame, header_offsets: DataFrame | None = None) -> DataFrame:
     """Every landed line with its market, fields, kind and download number.
 
     Columns: file_name, line_no, line, market_id, n_fields, fields, is_header,
     reason (null for headers and valid lines), download (0 before the first
-    header), dt and the seven raw numbers.
+    header), dt and the seven raw numbers.  ``header_offsets`` (file_name,
+    headers) gives the headers of a file already seen in earlier batches, when
+    lines arrive in batches.
     """
     text = strip_one_cr(F.col("line"))
     lines = (
@@ -51,6 +53,10 @@ def classify_lines(bar_lines: DataFrame, markets: DataFrame) -> DataFrame:
         .withColumn("is_header", F.lower(field(F.col("fields"), 0)) == F.lit("date"))
     )
     lines = running_sum(lines, ["file_name"], "line_no", F.col("is_header").cast("int"), "download")
+    if header_offsets is not None:
+        lines = lines.join(header_offsets.select("file_name", "headers"), "file_name", "left").withColumn(
+            "download", F.col("download") + F.coalesce(F.col("headers"), F.lit(0))
+        )
     day = iso_day(field(F.col("fields"), 0))
     numbers_ok = F.lit(True)
     for i in range(1, BAR_FIELD_COUNT):
