@@ -82,7 +82,7 @@ def current_bars(spark: SparkSession, out_dir: str) -> DataFrame:
 
 DEDUP_SCHEMA = (
     "trade_id bigint, market_id bigint, trade_ts timestamp, price double, amount double, side string, "
-    "recv_ts timestamp, batch_id bigint, trade_day date"
+    "recv_ts timestamp, batch_id bigint, trade_month date"
 )
 
 
@@ -98,9 +98,9 @@ def start_dedup_stream(
 
     Each micro-batch keeps the earliest delivery of every trade_id in it, then
     drops the trade_ids already emitted by earlier batches with an anti-join
-    on ``(trade_day, trade_id)``.  A redelivery repeats its trade's time, so
-    only the emitted rows of the same trade days are read: the emitted table
-    is partitioned by trade day and the join prunes the other days.  Rows of
+    on ``(trade_month, trade_id)``.  A redelivery repeats its trade's time, so
+    only the emitted rows of the same trade months are read: the emitted table
+    is partitioned by trade month and the join prunes the other months.  Rows of
     the batch being written are excluded, so a replayed batch gives the same
     output.
     """
@@ -112,16 +112,16 @@ def start_dedup_stream(
             df.groupBy("trade_id")
             .agg(F.min_by(F.struct(*[F.col(c) for c in cols]), F.col("recv_ts")).alias("t"))
             .select("trade_id", *[F.col(f"t.{c}").alias(c) for c in cols])
-            .withColumn("trade_day", utc_day(F.col("trade_ts")))
+            .withColumn("trade_month", F.trunc(utc_day(F.col("trade_ts")), "MM"))
         )
         if batch_id > 0:
             try:
                 seen = spark.read.schema(DEDUP_SCHEMA).parquet(out_dir).where(F.col("batch_id") < batch_id)
-                firsts = firsts.join(seen.select("trade_day", "trade_id"), ["trade_day", "trade_id"], "left_anti")
+                firsts = firsts.join(seen.select("trade_month", "trade_id"), ["trade_month", "trade_id"], "left_anti")
             except Exception as err:
                 if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
                     raise
-        firsts.write.mode("overwrite").partitionBy("trade_day").parquet(f"{out_dir}/batch_id={batch_id}")
+        firsts.write.mode("overwrite").partitionBy("trade_month").parquet(f"{out_dir}/batch_id={batch_id}")
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
