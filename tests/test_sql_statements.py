@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from factorlens.oracles import oracle_queries
+from factorlens.plans import sql_statements
 from factorlens.plans import correlation, evaluation, ingest, modeling, panel, trading
 
 from .conftest import data_root
@@ -20,7 +20,7 @@ def job(name):
     raise KeyError(name)
 
 
-ORACLES = oracle_queries()
+ORACLES = sql_statements()
 ROOTS = ["sf0.01", "odd"]
 
 
