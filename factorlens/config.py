@@ -53,5 +53,4 @@ BOOSTED_PARAMS = dict(maxIter=3, maxDepth=3, maxBins=32, stepSize=0.1, lossType=
 # Trade messages later than this after the trade are reported as late.
 LATE_AFTER_SECONDS = 600
 # Streams accept a message up to this long after its trade.
-STREAM_LATENESS = "4 days"
 STREAM_LATENESS_SECONDS = 4 * 86_400

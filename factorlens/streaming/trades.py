@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..config import STREAM_LATENESS, STREAM_LATENESS_SECONDS
+from ..config import STREAM_LATENESS_SECONDS
 from ..functions.dates import utc_day
-from ..operators.rollup import BAR_STATS, bar_aggregates, finish_bars
+from ..plans.incremental import current_trade_bars, merge_trade_batch
 from ..sources.trades import TRADE_COLUMNS, is_valid_trade, normalized_side
 
 TRADE_SCHEMA = "trade_id bigint, market_id bigint, trade_ts timestamp, price double, amount double, side string, recv_ts timestamp"
@@ -34,50 +34,37 @@ def _within_allowance(lateness_seconds: int):
 def start_daily_bar_stream(
     spark: SparkSession,
     landing: str,
-    out_dir: str,
+    table_dir: str,
     checkpoint_dir: str,
-    lateness: str = STREAM_LATENESS,
     lateness_seconds: int = STREAM_LATENESS_SECONDS,
     files_per_batch: int = 1,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Keep daily bars current from the trade stream.
 
-    A message counts when it arrives within the allowance after its trade and
-    is a valid trade; redeliveries of a trade_id within the watermark count
-    once.  Bars are a watermarked one-day window aggregation in update mode:
-    each micro-batch writes the bars it changed, and late trades update their
-    day's bar until the watermark passes it.
+    A message counts when it arrives within the allowance after its trade.
+    Each micro-batch is merged into the bar table below ``table_dir``: every
+    trade_id counts once, by its earliest delivery, and only when that delivery
+    is a valid trade, exactly as the batch job decides; the bars of the days the
+    batch's new trades fall on are rebuilt from all counted trades of those
+    days, so late trades update their day's bar.  The counted trades are the
+    stream's state: they live in the table, partitioned by trade month, and the
+    checkpoint records which files were merged, so a replayed or restarted
+    micro-batch neither loses nor double counts a trade.
     """
-    counted = (
-        read_trade_stream(spark, landing, files_per_batch)
-        .where(_within_allowance(lateness_seconds) & is_valid_trade(F.col("price"), F.col("amount")))
-        .withWatermark("trade_ts", lateness)
-        .dropDuplicatesWithinWatermark(["trade_id"])
-    )
-    bars = counted.groupBy("market_id", F.window("trade_ts", "1 day").alias("w")).agg(*bar_aggregates())
+    arriving = read_trade_stream(spark, landing, files_per_batch).where(_within_allowance(lateness_seconds))
 
     def write_batch(df: DataFrame, batch_id: int) -> None:
-        out = finish_bars(df).select("market_id", utc_day(F.col("w.start")).alias("dt"), *BAR_STATS)
-        out.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+        merge_trade_batch(spark, df, table_dir, batch_id)
 
-    writer = bars.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
+    writer = arriving.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
-STREAM_BAR_SCHEMA = (
-    "market_id bigint, dt date, open double, high double, low double, close double, base_volume double, "
-    "quote_volume double, vwap double, trades bigint, batch_id bigint"
-)
-
-
-def current_bars(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The bar table as the stream has left it: per (market_id, dt) the row of the
-    latest micro-batch that changed it."""
-    rows = spark.read.schema(STREAM_BAR_SCHEMA).parquet(out_dir)
-    latest = rows.groupBy("market_id", "dt").agg(F.max_by(F.struct(*BAR_STATS), F.col("batch_id")).alias("b"))
-    return latest.select("market_id", "dt", *[F.col(f"b.{c}").alias(c) for c in BAR_STATS])
+def current_bars(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The bar table as the stream has left it: one row per (market_id, dt)."""
+    return current_trade_bars(spark, table_dir)
 
 
 DEDUP_SCHEMA = (
