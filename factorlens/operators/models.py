@@ -156,3 +156,13 @@ def tree_shapes(spark: SparkSession, models: dict) -> DataFrame:
         for i, (t, w) in enumerate(zip(ens.trees, ens.treeWeights)):
             rows.append((int(k), i, float(w), int(t.depth), int(t.numNodes)))
     return spark.createDataFrame(rows, "market_id bigint, tree int, weight double, depth int, nodes int")
+
+
+def feature_importances(spark: SparkSession, models: dict, model_name: str, features: Sequence[str] = MODEL_FEATURES) -> DataFrame:
+    """Per series and feature: the fitted ensemble's impurity-based importance,
+    summing to 1 over the features of a model that splits at all."""
+    rows = []
+    for k, m in models.items():
+        weights = m.stages[-1].featureImportances.toArray()
+        rows.extend((model_name, int(k), f, float(v)) for f, v in zip(features, weights))
+    return spark.createDataFrame(rows, "model string, market_id bigint, feature string, importance double")

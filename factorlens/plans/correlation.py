@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..config import CORRELATION_FACTORS, DEFAULT_FACTOR_CHAIN, FEATURE_CANDIDATES, FEED_COLUMNS, MATRIX_COLUMNS
 from ..operators import correlation as corr
 from ..operators.impute import apply_fill, fit_surrogates
+from ..operators.correlation import is_present
 from ..operators.models import examples, with_split
 from ..session import job_dir
 from ..sources import bars as bar_source
@@ -84,3 +85,62 @@ def approx_factor_correlation(spark: SparkSession, root: str) -> DataFrame:
     series: no series is ever ranked inside a single task."""
     filled = common.filled_panel(spark, root)
     return corr.scalable_factor_correlations(common.long_form(filled, CORRELATION_FACTORS)).select("market_id", "factor", "rho", "n")
+
+
+def factor_lead_lag_correlation(spark: SparkSession, root: str, max_lag: int = 7) -> DataFrame:
+    """Rho of each market's close with each factor as it stood ``lag`` bar days
+    earlier, for lags 0 to ``max_lag``.
+
+    Lag 0 is the same-day correlation of the report; a factor whose rho is
+    strongest at a positive lag moves before the price rather than with it.
+    Shifts count bar days (rows of the market's filled panel), taken by one
+    window per market, which the calendar bounds to one row per day.
+    """
+    filled = common.filled_panel(spark, root)
+    factors = [f for f in CORRELATION_FACTORS if f != "close"]
+    by_day = Window.partitionBy("market_id").orderBy("dt")
+    shifted = filled.select(
+        "market_id",
+        "dt",
+        "close",
+        *[
+            (F.col(f) if k == 0 else F.lag(f, k).over(by_day)).cast("double").alias(f"{f}__{k}")
+            for f in factors
+            for k in range(max_lag + 1)
+        ],
+    )
+    cells = [
+        F.struct(F.lit(f).alias("factor"), F.lit(k).alias("lag"), F.col(f"{f}__{k}").alias("value"))
+        for f in factors
+        for k in range(max_lag + 1)
+    ]
+    long = shifted.select("market_id", "dt", "close", F.explode(F.array(*cells)).alias("c")).select(
+        "market_id", "dt", "c.factor", "c.lag", "c.value", "close"
+    )
+    return corr.factor_correlations(long, by=("market_id", "lag")).select("market_id", "factor", "lag", "rho", "n")
+
+
+def return_factor_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Rho of the close's return with each factor's change, per market and factor.
+
+    Price levels share a trend with most factors, which inflates the rank
+    correlation of levels; returns and changes remove it.  A factor's change is
+    taken between consecutive panel days on which it is present, and the close's
+    return (close over previous close, minus one) over the same span, so weekly
+    interest gives weekly changes against weekly returns and no gap is filled.
+    """
+    factors = [f for f in CORRELATION_FACTORS if f != "close"]
+    long = common.long_form(common.panel(spark, root), factors)
+    present = long.where(is_present("value") & is_present("close"))
+    w = Window.partitionBy("market_id", "factor").orderBy("dt")
+    prev_value, prev_close = F.lag("value").over(w), F.lag("close").over(w)
+    changes = present.select(
+        "market_id",
+        "dt",
+        "factor",
+        (F.col("value") - prev_value).alias("change"),
+        F.when(prev_close > 0, F.col("close") / prev_close - F.lit(1.0)).alias("close_return"),
+    )
+    keys = ["market_id", "factor"]
+    rho = corr.rank_correlation(changes, "change", "close_return", keys)
+    return corr.complete_groups(long, rho, keys).select("market_id", "factor", "rho", "n")

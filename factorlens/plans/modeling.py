@@ -17,6 +17,7 @@ from ..operators.models import (
     assemble,
     boosted,
     examples,
+    feature_importances,
     features_as_array,
     fit_per_series,
     fit_save_score,
@@ -92,6 +93,14 @@ def score_holdout(spark: SparkSession, root: str, out_dir: str | None = None) ->
     return parts[0].unionByName(parts[1]).select("model", "market_id", "dt", "label", "prediction")
 
 
+def model_feature_importance(spark: SparkSession, root: str) -> DataFrame:
+    """Per market, model and feature: how much the fitted forest and boosted trees
+    rely on the feature, to set beside the factors' rank correlations."""
+    train = split_examples(spark, root).where("is_train")
+    parts = [feature_importances(spark, fit_per_series(train, make), name) for name, make in (("forest", forest), ("boosted", boosted))]
+    return parts[0].unionByName(parts[1]).select("market_id", "model", "feature", "importance")
+
+
 LAG_COLUMNS = ["close", "base_volume", "quote_volume", "vwap", "interest", "alt_txns", "alt_price"]
 FORECAST_CUTOFF = "2017-06-01"
 

@@ -150,3 +150,41 @@ def test_rolling_correlation_matches_brute_force(spark):
             assert close(None if pd.isna(row["rho"]) else float(row["rho"]), rho, 1e-9), (m, f, day)
             checked += 1
     assert checked > 0
+
+
+@pytest.mark.parametrize("root", roots())
+def test_lead_lag_correlation_matches_shifted_pandas(spark, root):
+    max_lag = 3
+    got = correlation.factor_lead_lag_correlation(spark, folder(root), max_lag).toPandas().set_index(["market_id", "factor", "lag"])
+    factors = [f for f in CORRELATION_FACTORS if f != "close"]
+    filled = common.filled_panel(spark, folder(root)).select("market_id", "dt", "close", *factors).toPandas()
+    assert len(got) == filled["market_id"].nunique() * len(factors) * (max_lag + 1)
+    for m, g in filled.groupby("market_id"):
+        g = g.sort_values("dt").reset_index(drop=True)
+        for f in factors:
+            for k in range(max_lag + 1):
+                rho, n = spearman(g[f].astype(float).shift(k), g["close"].astype(float))
+                row = got.loc[(m, f, k)]
+                assert row["n"] == n, (m, f, k)
+                assert close(None if pd.isna(row["rho"]) else float(row["rho"]), rho), (m, f, k)
+
+
+@pytest.mark.parametrize("root", roots())
+def test_return_correlation_matches_pandas_changes(spark, root):
+    got = correlation.return_factor_correlation(spark, folder(root)).toPandas().set_index(["market_id", "factor"])
+    factors = [f for f in CORRELATION_FACTORS if f != "close"]
+    p = common.panel(spark, folder(root)).select("market_id", "dt", "close", *factors).toPandas()
+    assert len(got) == p["market_id"].nunique() * len(factors)
+    for m, g in p.groupby("market_id"):
+        g = g.sort_values("dt")
+        c = g["close"].astype(float)
+        for f in factors:
+            v = g[f].astype(float)
+            ok = v.notna() & c.notna()
+            sv, sc = v[ok], c[ok]
+            prev = sc.shift(1)
+            ret = (sc / prev - 1).where(prev > 0)
+            rho, n = spearman(sv.diff(), ret)
+            row = got.loc[(m, f)]
+            assert row["n"] == n, (m, f)
+            assert close(None if pd.isna(row["rho"]) else float(row["rho"]), rho), (m, f)

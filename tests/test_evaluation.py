@@ -112,3 +112,25 @@ def test_models_beat_a_constant_on_held_out_rows(spark):
         # The big market's hold-out error is well below the spread of its closes.
         assert big["r2"] > 0.5, (job.__name__, big.to_dict())
         assert 80 < big["closeness"] < 120
+
+
+def test_feature_importance_is_the_fitted_models(spark):
+    from pyspark.ml.feature import VectorAssembler
+
+    from factorlens.config import MODEL_FEATURES
+    from factorlens.operators.models import forest
+
+    root = str(data_root() / "sf0.001")
+    got = modeling.model_feature_importance(spark, root).toPandas()
+    assert set(got["model"]) == {"forest", "boosted"}
+    assert (got["importance"] >= 0).all()
+    for (m, model), g in got.groupby(["market_id", "model"]):
+        assert list(g["feature"]) == MODEL_FEATURES
+        assert abs(g["importance"].sum() - 1.0) < 1e-9 or g["importance"].sum() == 0
+    # one market refitted directly with the estimator gives the same importances
+    train = modeling.split_examples(spark, root).where("is_train")
+    m = int(got["market_id"].min())
+    rows = VectorAssembler(inputCols=MODEL_FEATURES, outputCol="features").transform(train.where(f"market_id = {m}").coalesce(1))
+    direct = forest().fit(rows).featureImportances.toArray()
+    mine = got[(got["market_id"] == m) & (got["model"] == "forest")]["importance"].to_numpy()
+    assert np.allclose(mine, direct)
