@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ..config import CORRELATION_FACTORS, DEFAULT_FACTOR_CHAIN, FEED_COLUMNS
 from ..operators.impute import apply_fill, fit_surrogates
 from ..operators.panel import build_panel
-from ..session import read_table
+from ..session import checkpoint, read_table
 from ..sources.bars import classify_lines, day_versions, bars_from_versions
 from ..sources.feeds import ingest_chain, ingest_interest
 
@@ -43,7 +43,13 @@ def panel(spark: SparkSession, root: str, factor_chain: str = DEFAULT_FACTOR_CHA
 
 
 def filled_panel(spark: SparkSession, root: str, factor_chain: str = DEFAULT_FACTOR_CHAIN) -> DataFrame:
-    p = panel(spark, root, factor_chain)
+    """The panel with feed gaps filled by each market's column mean.
+
+    The panel is checkpointed to the shared folder once; the fill values, the
+    fill and every step after it read that copy, so a job that ranks, joins or
+    counts the filled panel several times never ingests the landed files again.
+    """
+    p = checkpoint(panel(spark, root, factor_chain))
     return apply_fill(p, fit_surrogates(p, FEED_COLUMNS))
 
 
