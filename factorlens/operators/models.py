@@ -11,7 +11,6 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -20,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import BOOSTED_PARAMS, FOREST_PARAMS, LABEL, MODEL_FEATURES, SPLIT_SEED, TRAIN_SHARE
+from ..session import job_dir
+from ..sources.sinks import store
 from .correlation import is_present
 
 
@@ -75,30 +76,29 @@ def fit_per_series(
 ) -> dict:
     """One fitted ``PipelineModel`` (assembler and estimator) per series.
 
-    The training rows are persisted around the fits and released afterwards.
-    A series holds at most one example per calendar day, so each fit reads its
-    rows as a single partition: the tree learner's many small aggregation jobs
-    then run as one task each instead of one task per input partition, and the
-    fits of different series fill the cores side by side.  ``then(key, model)``
-    runs in the same worker thread right after a fit, for saving or scoring.
+    The training rows are first written to the shared folder partitioned by
+    series, so each fit reads only its own series' folder (partition pruning)
+    instead of filtering all training rows once per series.  A series holds at
+    most one example per calendar day, so each fit reads its rows as a single
+    partition: the tree learner's many small aggregation jobs then run as one
+    task each, and the fits of different series fill the cores side by side.
+    ``then(key, model)`` runs in the same worker thread right after a fit, for
+    saving or scoring.
     """
     spark = train.sparkSession
     threads = parallelism or 2 * spark.sparkContext.defaultParallelism
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        keys = series_keys(train, key)
-
-        def fit(k):
-            pipe = Pipeline(stages=[VectorAssembler(inputCols=list(features), outputCol="features"), make_estimator()])
-            model = pipe.fit(train.where(F.col(key) == F.lit(k)).coalesce(1))
-            if then is not None:
-                then(k, model)
-            return k, model
-
-        with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
-            return dict(pool.map(fit, keys))
-    finally:
-        train.unpersist()
+    by_series = store(spark, train, f"{job_dir(spark, 'training_rows')}/rows", [key])
+    keys = series_keys(by_series, key)
+
+    def fit(k):
+        pipe = Pipeline(stages=[VectorAssembler(inputCols=list(features), outputCol="features"), make_estimator()])
+        model = pipe.fit(by_series.where(F.col(key) == F.lit(k)).coalesce(1))
+        if then is not None:
+            then(k, model)
+        return k, model
+
+    with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
+        return dict(pool.map(fit, keys))
 
 
 def model_path(path: str, k) -> str:
