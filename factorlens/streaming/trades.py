@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..config import STREAM_LATENESS_SECONDS
 from ..functions.dates import utc_day
-from ..plans.incremental import current_trade_bars, merge_trade_batch
+from ..plans.incremental import current_trade_bars, merge_trade_batch, trade_months
 from ..sources.trades import TRADE_COLUMNS, is_valid_trade, normalized_side
 
 TRADE_SCHEMA = "trade_id bigint, market_id bigint, trade_ts timestamp, price double, amount double, side string, recv_ts timestamp"
@@ -87,7 +87,8 @@ def start_dedup_stream(
     drops the trade_ids already emitted by earlier batches with an anti-join
     on ``(trade_month, trade_id)``.  A redelivery repeats its trade's time, so
     only the emitted rows of the same trade months are read: the emitted table
-    is partitioned by trade month and the join prunes the other months.  Rows of
+    is partitioned by trade month and only the batch's months' folders are
+    scanned.  Rows of
     the batch being written are excluded, so a replayed batch gives the same
     output.
     """
@@ -103,7 +104,11 @@ def start_dedup_stream(
         )
         if batch_id > 0:
             try:
-                seen = spark.read.schema(DEDUP_SCHEMA).parquet(out_dir).where(F.col("batch_id") < batch_id)
+                months = trade_months(firsts)
+                seen = (
+                    spark.read.schema(DEDUP_SCHEMA).parquet(out_dir)
+                    .where((F.col("batch_id") < batch_id) & F.col("trade_month").isin(months))
+                )
                 firsts = firsts.join(seen.select("trade_month", "trade_id"), ["trade_month", "trade_id"], "left_anti")
             except Exception as err:
                 if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
