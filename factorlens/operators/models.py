@@ -66,6 +66,17 @@ def series_keys(df: DataFrame, key: str = "market_id") -> list:
     return sorted(r[0] for r in df.select(key).distinct().collect())
 
 
+def by_series(df: DataFrame, key: str = "market_id") -> DataFrame:
+    """``df`` stored in the shared folder partitioned by series and read back.
+
+    A filter on one series then reads only that series' folder, so per-series
+    fits and scoring read their own rows instead of scanning the whole table
+    once per series, and the rows survive the loss of an executor.
+    """
+    spark = df.sparkSession
+    return store(spark, df, f"{job_dir(spark, 'series_rows')}/rows", [key])
+
+
 def fit_per_series(
     train: DataFrame,
     make_estimator: Callable[[], object],
@@ -76,23 +87,21 @@ def fit_per_series(
 ) -> dict:
     """One fitted ``PipelineModel`` (assembler and estimator) per series.
 
-    The training rows are first written to the shared folder partitioned by
-    series, so each fit reads only its own series' folder (partition pruning)
-    instead of filtering all training rows once per series.  A series holds at
-    most one example per calendar day, so each fit reads its rows as a single
-    partition: the tree learner's many small aggregation jobs then run as one
-    task each, and the fits of different series fill the cores side by side.
+    ``train`` should come from :func:`by_series`, so that each fit's filter on
+    its series reads only that series' folder.  A series holds at most one
+    example per calendar day, so each fit reads its rows as a single partition:
+    the tree learner's many small aggregation jobs then run as one task each,
+    and the fits of different series fill the cores side by side.
     ``then(key, model)`` runs in the same worker thread right after a fit, for
     saving or scoring.
     """
     spark = train.sparkSession
     threads = parallelism or 2 * spark.sparkContext.defaultParallelism
-    by_series = store(spark, train, f"{job_dir(spark, 'training_rows')}/rows", [key])
-    keys = series_keys(by_series, key)
+    keys = series_keys(train, key)
 
     def fit(k):
         pipe = Pipeline(stages=[VectorAssembler(inputCols=list(features), outputCol="features"), make_estimator()])
-        model = pipe.fit(by_series.where(F.col(key) == F.lit(k)).coalesce(1))
+        model = pipe.fit(train.where(F.col(key) == F.lit(k)).coalesce(1))
         if then is not None:
             then(k, model)
         return k, model
@@ -129,7 +138,8 @@ def fit_save_score(
     key: str = "market_id",
 ) -> tuple[dict, DataFrame]:
     """Fit one model per series, save it, and write its predictions of the
-    series' test rows as the series' partition of the scored table.
+    series' test rows as the series' partition of the scored table.  Both
+    ``train`` and ``test`` should come from :func:`by_series`.
 
     Each series is fitted, saved and scored in its own worker thread, and each
     partition is overwritten whole, so re-running a series replaces its rows.

@@ -16,6 +16,7 @@ from ..operators.correlation import is_present
 from ..operators.models import (
     assemble,
     boosted,
+    by_series,
     examples,
     feature_importances,
     features_as_array,
@@ -26,7 +27,7 @@ from ..operators.models import (
     with_split,
 )
 from ..operators.panel import lagged_features
-from ..session import checkpoint, job_dir
+from ..session import job_dir
 from ..sources.sinks import store
 from . import common
 
@@ -34,8 +35,9 @@ METRIC_COLUMNS = ["market_id", "model", "n", "closeness", "mse", "rmse", "mae",
 
 
 def split_examples(spark: SparkSession, root: str) -> DataFrame:
-    """Labelled, split examples, checkpointed so fits and scoring see the same rows."""
-    return checkpoint(with_split(examples(common.filled_panel(spark, root))))
+    """Labelled, split examples, stored partitioned by market so fits and scoring
+    see the same rows and each market's fit reads only its own folder."""
+    return by_series(with_split(examples(common.filled_panel(spark, root))))
 
 
 def assemble_features(spark: SparkSession, root: str) -> DataFrame:
@@ -118,7 +120,7 @@ def lagged_forecast(spark: SparkSession, root: str, cutoff: str = FORECAST_CUTOF
     ok = is_present("close")
     for c in features:
         ok = ok & is_present(c)
-    rows = checkpoint(
+    rows = by_series(
         lagged.where(ok).select(
             "market_id", "dt", F.col("close").alias("label"), F.col("close_lag1").alias("naive"),
             *[F.col(c).cast("double").alias(c) for c in features],
