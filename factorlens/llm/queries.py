@@ -11,7 +11,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorlens.llm import quality_classifier, quality_rules, sequence_packing, token_counts, tokenizing, warc_archive
+from factorlens.llm import (
+    benchmark_decontamination,
+    line_dedup,
+    quality_classifier,
+    quality_rules,
+    sequence_packing,
+    token_counts,
+    tokenizing,
+    warc_archive,
+)
 from factorlens.session import job_dir, read_table
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -58,3 +67,20 @@ def document_quality_scores(spark: SparkSession, root: str) -> DataFrame:
     return scores.select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that hold a passage of a benchmark item, with the item."""
+    return benchmark_decontamination.find_leaks(
+        read_table(spark, root, "documents"), read_table(spark, root, "benchmark")
+    )
+
+
+def repeated_document_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Lines of every document, and which of them repeat an earlier line of any document."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    lines = docs.select("doc_id", F.size(F.split(F.coalesce("text", F.lit("")), "\n")).alias("n_lines"))
+    repeats = line_dedup.repeated_lines(docs)
+    return lines.join(repeats, "doc_id", "left").select(
+        "doc_id", "n_lines", F.coalesce(F.size("removed"), F.lit(0)).alias("n_removed"), "removed"
+    )
