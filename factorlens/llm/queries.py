@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from factorlens.llm import (
     benchmark_decontamination,
     line_dedup,
+    ngram_jaccard,
     quality_classifier,
     quality_rules,
     sequence_packing,
@@ -84,3 +85,13 @@ def repeated_document_lines(spark: SparkSession, root: str) -> DataFrame:
     return lines.join(repeats, "doc_id", "left").select(
         "doc_id", "n_lines", F.coalesce(F.size("removed"), F.lit(0)).alias("n_removed"), "removed"
     )
+
+
+def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Class of near duplicates and number of links of every document."""
+    return ngram_jaccard.near_duplicates(read_table(spark, root, "documents"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without the bytes of passages that occur elsewhere."""
+    raise NotImplementedError
