@@ -1,8 +1,8 @@
 """Where jobs read their inputs and write their tables.
 
 The library never creates a session.  Tables it writes go below the shared
-folder the cluster names in ``spark.checkpoint.dir`` unless the caller passes
-a folder, so intermediate results survive the loss of an executor and cut
+folder the cluster names in ``spark.checkpoint.dir`` (the warehouse folder where
+that is not set) unless the caller passes a folder, so intermediate results survive the loss of an executor and cut
 long lineages.
 """
 
@@ -19,12 +19,9 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder."""
+    """The folder that the driver and all executors share: the checkpoint folder, or the warehouse."""
     conf_dir = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not conf_dir:
-        conf_dir = spark.conf.get("spark.checkpoint.dir", None)
-    if not conf_dir:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+    conf_dir = conf_dir or spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
     return conf_dir.rstrip("/")
 
 
