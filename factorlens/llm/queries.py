@@ -17,6 +17,7 @@ from factorlens.llm import (
     ngram_jaccard,
     quality_classifier,
     quality_rules,
+    repeated_bytes,
     sequence_packing,
     token_counts,
     tokenizing,
@@ -94,4 +95,24 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without the bytes of passages that occur elsewhere."""
-    raise NotImplementedError
+    text = F.coalesce("text", F.lit(""))
+    docs = read_table(spark, root, "documents").select(
+        "doc_id",
+        F.octet_length(text).cast("long").alias("n_bytes"),
+        F.unhex(F.md5(text)).alias("digest"),
+        F.sha2(text, 256).alias("sha256"),
+    )
+    cut = repeated_bytes.cut_repeated_passages(read_table(spark, root, "documents")).select(
+        "digest",
+        F.aggregate("spans", F.lit(0).cast("long"), lambda n, x: n + x["end"] - x["begin"]).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+    none = F.lit(0).cast("long")
+    return docs.join(cut, "digest", "left").select(
+        "doc_id",
+        "n_bytes",
+        F.coalesce("n_removed", none).alias("n_removed"),
+        F.coalesce("n_spans", none).alias("n_spans"),
+        F.coalesce("kept_sha256", "sha256").alias("kept_sha256"),
+    )

@@ -53,3 +53,11 @@ def shingle_hashes(texts: pa.StringArray, words: int = 5) -> tuple[np.ndarray, n
     tail = np.minimum(head + words - 1, np.repeat(first + count - 1, made))
     at = starts[head]
     return _mixed((total[stops[tail]] - total[at]) * inverse[at]), made
+
+
+def byte_hashes(data: np.ndarray, size: int) -> np.ndarray:
+    """The hash of every run of ``size`` bytes."""
+    power, inverse = _powers(1 << int(len(data) + 1).bit_length())
+    total = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((data + np.uint64(1)) * power[: len(data)], out=total[1:])
+    return _mixed((total[size:] - total[:-size]) * inverse[: len(data) - size + 1])
