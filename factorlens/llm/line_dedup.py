@@ -11,7 +11,7 @@ that share a half get the deletions of the other half.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from factorlens.llm.storage import stored
@@ -44,11 +44,16 @@ def _lines(docs: DataFrame, key: str, text: str) -> DataFrame:
     split = docs.where(F.col(key).isNotNull()).select(
         F.col(key).alias("key"), F.posexplode(F.split(text, "\n")).alias("line_no", "said")
     )
-    words = split.select("key", "line_no", plain_words(F.col("said")).alias("words")).where(F.size("words") >= MIN_WORDS)
+    # Lines too short to hold enough words go at once.  The others are not filtered by their words
+    # before they are stored, since Spark would then split each line into words twice.
+    words = split.where(F.length("said") >= 2 * MIN_WORDS - 1).withColumn("words", plain_words(F.col("said")))
     return words.select(
-        "key", "line_no", F.xxhash64("words").alias("line"), _place(F.col("key"), F.col("line_no")).alias("place"),
+        "key",
+        "line_no",
+        F.when(F.size("words") >= MIN_WORDS, F.xxhash64("words")).alias("line"),
+        _place(F.col("key"), F.col("line_no")).alias("place"),
         _halves("words").alias("halves"),
-    )
+    )
 
 
 def _share_a_half(lines: DataFrame) -> DataFrame:
@@ -70,10 +75,24 @@ def _deletions(lines: DataFrame) -> DataFrame:
     n = F.size("words")
     first = F.when(F.col("same_tail"), 0).otherwise(F.floor((n - 1) / 2).cast("int"))
     last = F.when(F.col("same_head"), n).otherwise(F.floor(n / 2).cast("int"))
-    at = F.col("at")
-    left = F.xxhash64(at, F.slice("words", F.lit(1), at), F.slice("words", at + 2, n))
-    placed = lines.select("line", "place", "words", F.explode(F.sequence(first, last)).alias("at"))
-    return placed.select("line", "place", F.explode(F.array(left, F.xxhash64(at, "words"))).alias("hash")).distinct()
+    placed = lines.select(
+        "line", "place", first.alias("first"), last.alias("last"),
+        F.posexplode(F.concat("words", F.array(F.lit(None).cast("string")))).alias("at", "word"),
+    )
+    # A text's hash combines the hashes of its words at their places.  Running combinations give
+    # the hash without any one word, after which later words stand one place lower.
+    hashed = lambda at: F.when(F.col("word").isNull(), F.lit(0).cast("long")).otherwise(F.xxhash64("word", at))
+    spoken = placed.withColumns({"here": hashed(F.col("at")), "lower": hashed(F.col("at") - 1)})
+    whole = Window.partitionBy("line", "place")
+    so_far = whole.orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    xor = lambda *columns: F.expr(" ^ ".join(columns))
+    combined = spoken.select(
+        "line", "place", "at", "first", "last", "here",
+        F.bit_xor("here").over(so_far).alias("head"), F.bit_xor("lower").over(so_far).alias("lower_head"),
+        F.bit_xor("here").over(whole).alias("all"), F.bit_xor("lower").over(whole).alias("lower_all"),
+    ).where("at BETWEEN first AND last")
+    left = F.xxhash64("at", xor("head", "here", "lower_head", "lower_all"))
+    return combined.select("line", "place", F.explode(F.array(left, F.xxhash64("at", "all"))).alias("hash")).distinct()
 
 
 def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -84,7 +103,7 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     as are rows without a key or text.  Rows that repeat a key are one document, so equal lines
     at equal numbers of such rows do not count against each other.
     """
-    lines = stored(_lines(docs, key, text), "lines")
+    lines = stored(_lines(docs, key, text), "lines").where("line IS NOT NULL")
     distinct = stored(
         lines.groupBy("line").agg(F.min("place").alias("place"), F.first("halves").alias("halves"), F.count("*").alias("n")),
         "distinct-lines",
