@@ -171,7 +171,7 @@ def near_duplicates(
         "key", "side", F.xxhash64("group", F.least("side", "other"), F.greatest("side", "other")).alias("block")
     )
     compared = stored(
-        rows.join(dealt, "key")
+        rows.join(dealt.hint("merge"), "key")  # candidates grow with the corpus, so they are never broadcast
         .repartition("block").sortWithinPartitions("block")
         .mapInArrow(_compare(threshold), "a long, b long, links long"),
         "links",

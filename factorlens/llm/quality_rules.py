@@ -141,7 +141,10 @@ def apply_quality_rules(docs: DataFrame, text: str = "text", rules: Sequence[Rul
     failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
     )
+    # Always true, but not to the optimizer, which moves no filter below such a number.  A filter on the
+    # results would otherwise be computed from the text, and the arrays anew for each of their elements.
+    fixed = F.monotonically_increasing_id() >= 0
     keep = [c for c in docs.columns if c == text or c not in counted]
     return repeated.withColumn("base_failed", failed).select(
-        *keep, *(c for c in counted if c != "kept"), (~F.col("base_failed") & verdict(rules)).alias("kept")
+        *keep, *(c for c in counted if c != "kept"), (fixed & ~F.col("base_failed") & verdict(rules)).alias("kept")
     )
