@@ -47,8 +47,8 @@ def average_rank(df: DataFrame, value: str, by: Sequence[str] = (), out: str = "
 def pearson(x: Column, y: Column) -> Column:
     """Pearson correlation as an aggregate; null when a side is constant or n < 2."""
     denom = F.sqrt(F.var_pop(x) * F.var_pop(y))
-    r = F.when(denom > 0, F.covar_pop(x, y) / denom)
-    return F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
+    # Inside the condition, since least and greatest skip nulls.
+    return F.when(denom > 0, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.covar_pop(x, y) / denom)))
 
 
 def rank_correlation(df: DataFrame, x: str, y: str, by: Sequence[str]) -> DataFrame:

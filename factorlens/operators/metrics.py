@@ -53,7 +53,7 @@ def rank_models(metrics: DataFrame, by: Sequence[str] = ("market_id",), error: s
 
 
 def _fixed(v: Column, decimals: int) -> Column:
-    return F.format_string(f"%.{decimals}f", F.round(v, decimals))
+    return F.when(v.isNotNull(), F.format_string(f"%.{decimals}f", F.round(v, decimals)))
 
 
 def metric_lines(metrics: DataFrame, by: Sequence[str] = ("market_id", "model")) -> DataFrame:

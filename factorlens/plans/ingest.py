@@ -109,9 +109,12 @@ def search_interest_ingest(spark: SparkSession, root: str, out_dir: str | None =
     return store(spark, common.interest(spark, root), f"{out}/interest")
 
 
-def cast_numeric(spark: SparkSession, root: str) -> DataFrame:
-    """Each distinct score text with its lenient numeric value and row count."""
-    return feeds.score_values(common.table(spark, root, "search_interest"))
+def cast_numeric(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
+    """Each distinct score text with its numeric value and row count.
+
+    Text that is no number gives null; a ``strict`` run fails on it instead.
+    """
+    return feeds.score_values(common.table(spark, root, "search_interest"), strict)
 
 
 def chain_metric_ingest(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

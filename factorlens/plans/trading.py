@@ -46,10 +46,10 @@ def late_trade_report(spark: SparkSession, root: str) -> DataFrame:
     """Per market: messages, trades, exact copies, redeliveries, late trades and the
     largest delay.
 
-    Copies are first counted per distinct row (map-side combined), then per
-    trade, then per market: three small aggregations, no window.
+    Copies are first counted per distinct row, then per trade, then per market.
+    Trades are dealt out by trade once, which serves the first two aggregations.
     """
-    trades = common.table(spark, root, "trades")
+    trades = common.table(spark, root, "trades").repartition("market_id", "trade_id")
     distinct_rows = trades.groupBy(*TRADE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     per_trade = distinct_rows.groupBy("market_id", "trade_id").agg(
         F.sum("copies").alias("messages"),

@@ -38,12 +38,11 @@ def ingest_interest(search_interest: DataFrame, assets: DataFrame) -> DataFrame:
     )
 
 
-def score_values(search_interest: DataFrame) -> DataFrame:
-    """Each distinct score text with its number (lenient), validity and row count."""
+def score_values(search_interest: DataFrame, strict: bool = False) -> DataFrame:
+    """Each distinct score text with its number, validity and row count."""
+    scores = search_interest.groupBy("score").agg(F.count(F.lit(1)).alias("rows")).withColumn("value", F.col("score"))
     return (
-        search_interest.groupBy("score")
-        .agg(F.count(F.lit(1)).alias("rows"))
-        .select("score", plain_number(trim_space(F.col("score"))).alias("value"), "rows")
+        to_numeric(scores, "value", strict)
         .select("score", "value", F.col("value").isNotNull().alias("ok"), "rows")
     )
 

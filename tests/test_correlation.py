@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from factorlens.config import CORRELATION_FACTORS, FEATURE_CANDIDATES, MATRIX_COLUMNS
-from factorlens.operators.correlation import average_rank, distributed_average_rank
+from factorlens.operators.correlation import average_rank, distributed_average_rank, rank_correlation
 from factorlens.plans import common, correlation, modeling, panel
 
 from .conftest import data_root
@@ -188,3 +188,10 @@ def test_return_correlation_matches_pandas_changes(spark, root):
             row = got.loc[(m, f)]
             assert row["n"] == n, (m, f)
             assert close(None if pd.isna(row["rho"]) else float(row["rho"]), rho), (m, f)
+
+
+def test_undefined_correlation_is_null(spark):
+    rows = [("constant", 1.0, float(i)) for i in range(3)] + [("single", 2.0, 3.0)] + [("rising", float(i), float(i)) for i in range(3)]
+    frame = spark.createDataFrame(rows, "series string, x double, y double")
+    rho = {r.series: (r.rho, r.n) for r in rank_correlation(frame, "x", "y", ["series"]).collect()}
+    assert rho == {"constant": (None, 3), "single": (None, 1), "rising": (1.0, 3)}

@@ -134,3 +134,9 @@ def test_feature_importance_is_the_fitted_models(spark):
     direct = forest().fit(rows).featureImportances.toArray()
     mine = got[(got["market_id"] == m) & (got["model"] == "forest")]["importance"].to_numpy()
     assert np.allclose(mine, direct)
+
+
+def test_missing_metrics_print_null(spark):
+    columns = ", ".join(f"{name} double" for name in metrics.METRIC_NAMES)
+    frame = spark.createDataFrame([(1, "m", *[None] * len(metrics.METRIC_NAMES))], f"market_id long, model string, {columns}")
+    assert {r.text for r in metrics.metric_lines(frame).collect()} == {f"{name}: null" for name in metrics.METRIC_NAMES}

@@ -167,3 +167,12 @@ def test_ingest_jobs_have_one_row_per_key(spark):
     raw["dt"] = pd.to_datetime(raw["unix_ts"], unit="s", utc=True).dt.date
     keys = [set(map(tuple, raw.loc[raw["metric"] == m, ["chain", "dt"]].values)) for m in ("tx_count", "price_usd")]
     assert set(map(tuple, chain[["chain", "dt"]].values)) == keys[0] & keys[1]
+
+
+def test_strict_cast_fails_on_text_that_is_no_number(spark, tmp_path):
+    for name, scores in (("good", ["12", " 7 ", None]), ("bad", ["12", "<1"])):
+        spark.createDataFrame([(x,) for x in scores], "score string").write.parquet(f"{tmp_path}/{name}/search_interest.parquet")
+    assert {r.value for r in ingest.cast_numeric(spark, f"{tmp_path}/good", strict=True).collect()} == {12.0, 7.0, None}
+    with pytest.raises(Exception, match="not a number"):
+        ingest.cast_numeric(spark, f"{tmp_path}/bad", strict=True).collect()
+    assert {r.value for r in ingest.cast_numeric(spark, f"{tmp_path}/bad").collect()} == {12.0, None}
