@@ -14,7 +14,10 @@ from ..operators.ordering import sequence_index as number_rows
 from ..operators.panel import attach_interest, build_panel
 from ..operators.panel import carry_forward_interest as carry_forward
 from ..session import job_dir
+from ..sources.bars import ingest_bars
+from ..sources.feeds import ingest_chain, ingest_interest
 from ..sources.sinks import store
+from ..sources.text_files import read_bar_files, read_chain_files, read_interest_files
 from . import common
 
 
@@ -29,6 +32,20 @@ def daily_panel_build(spark: SparkSession, root: str, factor_chain: str = DEFAUL
     return store(spark, p, f"{out}/panel", ["market_id"])
 
 
+def panel_from_text_files(
+    spark: SparkSession, folder: str, markets: DataFrame, assets: DataFrame, factor_chain: str = DEFAULT_FACTOR_CHAIN
+) -> DataFrame:
+    """The daily panel from feeds that arrive as text files in ``history``, ``interest``
+    and ``chain`` below ``folder``, laid out as :mod:`factorlens.sources.text_files` says.
+
+    Bar lines are stored once they are numbered, so every later step sees the same numbers.
+    """
+    lines = store(spark, read_bar_files(spark, f"{folder}/history"), f"{job_dir(spark, 'panel_from_text_files')}/bar_lines")
+    interest = ingest_interest(read_interest_files(spark, f"{folder}/interest"), assets)
+    chain = ingest_chain(read_chain_files(spark, f"{folder}/chain"))
+    return build_panel(ingest_bars(lines, markets), markets, interest, chain, factor_chain)
+
+
 def join_search_interest(spark: SparkSession, root: str) -> DataFrame:
     """Bars with the interest of the week starting that day, and whether a week matched."""
     b = common.bars(spark, root).select("market_id", "dt", "close")

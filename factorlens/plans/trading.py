@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import LATE_AFTER_SECONDS
+from ..functions.dates import utc_day
+from ..operators.correlation import complete_groups, rank_correlation
 from ..operators.rollup import daily_bars, interval_bars
 from ..session import job_dir
 from ..sources.sinks import store
@@ -83,3 +85,32 @@ def bar_trade_reconcile(spark: SparkSession, root: str) -> DataFrame:
         "trade_volume",
         ((F.col("trade_close") >= F.col("low")) & (F.col("trade_close") <= F.col("high"))).alias("within_range"),
     )
+
+
+def order_flow_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Spearman's rho of each market's daily surplus of taker buys with the price change
+    of the same day (``lead`` 0) and of the next (``lead`` 1).
+
+    The surplus is (bought - sold) / (bought + sold) by amount.  A price change needs the
+    bar of the calendar day before.  Both sides are rounded to 9 decimals, so that values
+    which differ only by the order of summing tie.  Every market has a row for both leads.
+    """
+    amount, bought = F.col("amount"), F.col("side") == "buy"
+    surplus = F.sum(F.when(bought, amount).otherwise(-amount)) / F.sum(amount)
+    flow = (
+        clean_trades(spark, root)
+        .where("valid AND side IS NOT NULL")
+        .groupBy("market_id", utc_day(F.col("trade_ts")).alias("dt"))
+        .agg(F.round(surplus, 9).alias("imbalance"))
+    )
+    closes = store(spark, common.bars(spark, root).select("market_id", "dt", "close"), f"{job_dir(spark, 'order_flow')}/closes")
+    before = closes.where("close > 0").select("market_id", F.date_add("dt", 1).alias("dt"), F.col("close").alias("before"))
+    leads = F.explode(F.array(F.lit(0), F.lit(1))).alias("lead")
+    changes = (
+        closes.join(before, ["market_id", "dt"])
+        .select("market_id", "dt", F.round(F.col("close") / F.col("before") - 1, 9).alias("change"), leads)
+        .withColumn("dt", F.date_sub("dt", F.col("lead")))
+    )
+    keys = ["market_id", "lead"]
+    rho = rank_correlation(flow.join(changes, ["market_id", "dt"]), "imbalance", "change", keys)
+    return complete_groups(common.table(spark, root, "markets").select("market_id", leads), rho, keys).select(*keys, "rho", "n")

@@ -27,23 +27,34 @@ def is_valid_trade(price: Column, amount: Column) -> Column:
 
 
 def dedup_trades(trades: DataFrame) -> DataFrame:
-    """One row per trade_id: its earliest delivery, with the side normalized."""
-    first = F.min_by(F.struct(*[F.col(c) for c in TRADE_COLUMNS if c != "trade_id"]), F.col("recv_ts"))
-    return (
-        trades.groupBy("trade_id")
-        .agg(first.alias("t"), F.count(F.lit(1)).alias("deliveries"))
-        .select(
-            "trade_id",
-            F.col("t.market_id").alias("market_id"),
-            F.col("t.trade_ts").alias("trade_ts"),
-            F.col("t.price").alias("price"),
-            F.col("t.amount").alias("amount"),
-            normalized_side(F.col("t.side")).alias("side"),
-            F.col("t.recv_ts").alias("recv_ts"),
-            is_valid_trade(F.col("t.price"), F.col("t.amount")).alias("valid"),
-            "deliveries",
+    """One row per trade_id: its earliest delivery, with the side normalized.
+
+    Messages of a trade received at the same time are exact copies, so each column can
+    be picked by itself.  The side travels as a number: with buffers of fixed width only,
+    Spark aggregates by hashing and never sorts the messages.
+    """
+    side = normalized_side(F.col("side"))
+    picked = ["market_id", "trade_ts", "price", "amount", "is_buy"]
+    first = (
+        trades.withColumn("is_buy", side == "buy")
+        .groupBy("trade_id")
+        .agg(
+            *[F.min_by(c, "recv_ts").alias(c) for c in picked],
+            F.min("recv_ts").alias("recv_ts"),
+            F.count(F.lit(1)).alias("deliveries"),
         )
     )
+    return first.select(
+        "trade_id",
+        "market_id",
+        "trade_ts",
+        "price",
+        "amount",
+        F.when(F.col("is_buy"), F.lit("buy")).when(~F.col("is_buy"), F.lit("sell")).alias("side"),
+        "recv_ts",
+        is_valid_trade(F.col("price"), F.col("amount")).alias("valid"),
+        "deliveries",
+    )
 
 
 def quarantine_trades(clean: DataFrame) -> DataFrame:
