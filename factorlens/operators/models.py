@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import BOOSTED_PARAMS, FOREST_PARAMS, LABEL, MODEL_FEATURES, SPLIT_SEED, TRAIN_SHARE
-from ..session import job_dir
+from ..session import job_dir, path_exists
 from ..sources.sinks import store
 from .correlation import is_present
 
@@ -80,44 +80,38 @@ def by_series(df: DataFrame, key: str = "market_id") -> DataFrame:
 def fit_per_series(
     train: DataFrame,
     make_estimator: Callable[[], object],
+    then: Callable[[object, PipelineModel], object],
     features: Sequence[str] = MODEL_FEATURES,
     key: str = "market_id",
     parallelism: int | None = None,
-    then: Callable[[object, PipelineModel], None] | None = None,
-) -> dict:
-    """One fitted ``PipelineModel`` (assembler and estimator) per series.
+    keys: Sequence | None = None,
+) -> list:
+    """Fit a ``PipelineModel`` (assembler and estimator) per series and hand it to ``then``.
 
     ``train`` should come from :func:`by_series`, so that each fit's filter on
     its series reads only that series' folder.  A series holds at most one
     example per calendar day, so each fit reads its rows as a single partition:
     the tree learner's many small aggregation jobs then run as one task each,
     and the fits of different series fill the cores side by side.
-    ``then(key, model)`` runs in the same worker thread right after a fit, for
-    saving or scoring.
+
+    ``then(key, model)`` runs in the same worker thread right after a fit, to save,
+    score or describe the model, which is released afterwards; its results are
+    returned.  ``keys`` names the series to fit, all of them by default.
     """
-    spark = train.sparkSession
-    threads = parallelism or 2 * spark.sparkContext.defaultParallelism
-    keys = series_keys(train, key)
+    threads = parallelism or 2 * train.sparkSession.sparkContext.defaultParallelism
 
     def fit(k):
         pipe = Pipeline(stages=[VectorAssembler(inputCols=list(features), outputCol="features"), make_estimator()])
-        model = pipe.fit(train.where(F.col(key) == F.lit(k)).coalesce(1))
-        if then is not None:
-            then(k, model)
-        return k, model
+        return then(k, pipe.fit(train.where(F.col(key) == F.lit(k)).coalesce(1)))
 
     with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
-        return dict(pool.map(fit, keys))
+        return list(pool.map(fit, series_keys(train, key) if keys is None else keys))
 
 
 def model_path(path: str, k) -> str:
     return f"{path}/market_id={k}"
 
 
-def load_models(spark: SparkSession, path: str, keys: Sequence) -> dict:
-    return {k: PipelineModel.load(model_path(path, k)) for k in keys}
-
-
 SCORED_SCHEMA = "model string, dt date, label double, prediction double, market_id bigint"
 
 
@@ -136,14 +130,20 @@ def fit_save_score(
     scored_dir: str,
     features: Sequence[str] = MODEL_FEATURES,
     key: str = "market_id",
-) -> tuple[dict, DataFrame]:
+    only: Sequence | None = None,
+    resume: bool = False,
+) -> DataFrame:
     """Fit one model per series, save it, and write its predictions of the
     series' test rows as the series' partition of the scored table.  Both
     ``train`` and ``test`` should come from :func:`by_series`.
 
     Each series is fitted, saved and scored in its own worker thread, and each
     partition is overwritten whole, so re-running a series replaces its rows.
-    Returns the models and the scored table read back from its files.
+    ``resume`` skips the series that an earlier run into the same folders finished,
+    and ``only`` names the series to fit, so that several applications can share them.
+
+    Returns the scored table read back from its files, with the test rows of series
+    that have no training row added under a null prediction.
     """
     spark = train.sparkSession
 
@@ -153,26 +153,30 @@ def fit_save_score(
         rows = test.where(F.col(key) == F.lit(k)).coalesce(1)
         predictions(model, rows, model_name).write.mode("overwrite").parquet(f"{scored_dir}/{key}={k}")
 
-    models = fit_per_series(train, make_estimator, features, key, then=save_and_score)
-    scored = spark.read.schema(SCORED_SCHEMA).parquet(scored_dir) if models else spark.createDataFrame([], SCORED_SCHEMA)
-    return models, scored.select("model", key, "dt", "label", "prediction")
+    trained = series_keys(train, key)
+    keys = [k for k in trained if only is None or k in set(only)]
+    if resume:
+        keys = [k for k in keys if not path_exists(spark, f"{scored_dir}/{key}={k}/_SUCCESS")]
+    fit_per_series(train, make_estimator, save_and_score, features, key, keys=keys)
+    columns = ["model", key, "dt", "label", "prediction"]
+    unfitted = test.join(train.select(key).distinct(), key, "left_anti").select(
+        F.lit(model_name).alias("model"), key, "dt", "label", F.lit(None).cast("double").alias("prediction")
+    )
+    if not path_exists(spark, scored_dir):
+        return unfitted
+    return spark.read.schema(SCORED_SCHEMA).parquet(scored_dir).select(*columns).unionByName(unfitted)
 
 
-def tree_shapes(spark: SparkSession, models: dict) -> DataFrame:
-    """Per series and tree: index, weight, depth and node count of the fitted ensemble."""
-    rows = []
-    for k, m in models.items():
-        ens = m.stages[-1]
-        for i, (t, w) in enumerate(zip(ens.trees, ens.treeWeights)):
-            rows.append((int(k), i, float(w), int(t.depth), int(t.numNodes)))
-    return spark.createDataFrame(rows, "market_id bigint, tree int, weight double, depth int, nodes int")
+def tree_shapes(k, model: PipelineModel) -> list[tuple]:
+    """Series, index, weight, depth and node count of each tree of a fitted ensemble."""
+    ensemble = model.stages[-1]
+    return [
+        (int(k), i, float(weight), int(tree.depth), int(tree.numNodes))
+        for i, (tree, weight) in enumerate(zip(ensemble.trees, ensemble.treeWeights))
+    ]
 
 
-def feature_importances(spark: SparkSession, models: dict, model_name: str, features: Sequence[str] = MODEL_FEATURES) -> DataFrame:
-    """Per series and feature: the fitted ensemble's impurity-based importance,
+def feature_importances(k, model: PipelineModel, features: Sequence[str] = MODEL_FEATURES) -> list[tuple]:
+    """Series, feature and the fitted ensemble's impurity-based importance of it,
     summing to 1 over the features of a model that splits at all."""
-    rows = []
-    for k, m in models.items():
-        weights = m.stages[-1].featureImportances.toArray()
-        rows.extend((model_name, int(k), f, float(v)) for f, v in zip(features, weights))
-    return spark.createDataFrame(rows, "model string, market_id bigint, feature string, importance double")
+    return [(int(k), f, float(v)) for f, v in zip(features, model.stages[-1].featureImportances.toArray())]

@@ -8,11 +8,18 @@ forecasting variant with a time-ordered split.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from itertools import chain
+
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..config import FEATURE_CANDIDATES, LABEL
+from ..functions.dates import MICROS_PER_DAY
 from ..operators import metrics
-from ..operators.correlation import is_present
+from ..operators.correlation import factor_correlations, is_present
 from ..operators.models import (
     assemble,
     boosted,
@@ -27,9 +34,11 @@ from ..operators.models import (
     with_split,
 )
 from ..operators.panel import lagged_features
+from ..operators.rollup import interval_bars
 from ..session import job_dir
 from ..sources.sinks import store
 from . import common
+from .trading import clean_trades
 
 METRIC_COLUMNS = ["market_id", "model", "n", "closeness", "mse", "rmse", "mae", "r2", "r2_swapped"]
 
@@ -54,7 +63,7 @@ def train_test_split(spark: SparkSession, root: str) -> DataFrame:
 def _metrics_job(spark: SparkSession, root: str, name: str, make, out_dir: str | None) -> DataFrame:
     out = out_dir or job_dir(spark, f"price_model_{name}")
     ex = split_examples(spark, root)
-    _, scored = fit_save_score(ex.where("is_train"), ex.where("not is_train"), make, name, f"{out}/models", f"{out}/scored")
+    scored = fit_save_score(ex.where("is_train"), ex.where("not is_train"), make, name, f"{out}/models", f"{out}/scored")
     return store(spark, metrics.regression_metrics(scored).select(*METRIC_COLUMNS), f"{out}/metrics")
 
 
@@ -70,18 +79,22 @@ def price_model_boosted(spark: SparkSession, root: str, out_dir: str | None = No
     return _metrics_job(spark, root, "boosted", boosted, out_dir)
 
 
+def _shapes(train: DataFrame, make) -> DataFrame:
+    """A few numbers for each fitted tree, gathered while the models are released one by one."""
+    rows = chain.from_iterable(fit_per_series(train, make, tree_shapes))
+    return train.sparkSession.createDataFrame(list(rows), "market_id bigint, tree int, weight double, depth int, nodes int")
+
+
 def random_forest_regression(spark: SparkSession, root: str) -> DataFrame:
     """Per market and tree of the fitted forest: depth and node count."""
     ex = split_examples(spark, root)
-    shapes = tree_shapes(spark, fit_per_series(ex.where("is_train"), forest))
-    return shapes.select("market_id", "tree", "depth", "nodes")
+    return _shapes(ex.where("is_train"), forest).select("market_id", "tree", "depth", "nodes")
 
 
 def gbt_regression(spark: SparkSession, root: str) -> DataFrame:
     """Per market and boosting round: the tree's weight, depth and node count."""
     ex = split_examples(spark, root)
-    shapes = tree_shapes(spark, fit_per_series(ex.where("is_train"), boosted))
-    return shapes.select("market_id", F.col("tree").alias("round"), "weight", "depth", "nodes")
+    return _shapes(ex.where("is_train"), boosted).select("market_id", F.col("tree").alias("round"), "weight", "depth", "nodes")
 
 
 def score_holdout(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -90,7 +103,7 @@ def score_holdout(spark: SparkSession, root: str, out_dir: str | None = None) ->
     ex = split_examples(spark, root)
     train, test = ex.where("is_train"), ex.where("not is_train")
     parts = [
-        fit_save_score(train, test, make, name, None, f"{out}/{name}")[1] for name, make in (("forest", forest), ("boosted", boosted))
+        fit_save_score(train, test, make, name, None, f"{out}/{name}") for name, make in (("forest", forest), ("boosted", boosted))
     ]
     return parts[0].unionByName(parts[1]).select("model", "market_id", "dt", "label", "prediction")
 
@@ -99,8 +112,13 @@ def model_feature_importance(spark: SparkSession, root: str) -> DataFrame:
     """Per market, model and feature: how much the fitted forest and boosted trees
     rely on the feature, to set beside the factors' rank correlations."""
     train = split_examples(spark, root).where("is_train")
-    parts = [feature_importances(spark, fit_per_series(train, make), name) for name, make in (("forest", forest), ("boosted", boosted))]
-    return parts[0].unionByName(parts[1]).select("market_id", "model", "feature", "importance")
+    rows = [
+        (name, *row)
+        for name, make in (("forest", forest), ("boosted", boosted))
+        for row in chain.from_iterable(fit_per_series(train, make, feature_importances))
+    ]
+    weights = spark.createDataFrame(rows, "model string, market_id bigint, feature string, importance double")
+    return weights.select("market_id", "model", "feature", "importance")
 
 
 LAG_COLUMNS = ["close", "base_volume", "quote_volume", "vwap", "interest", "alt_txns", "alt_price"]
@@ -129,8 +147,122 @@ def lagged_forecast(spark: SparkSession, root: str, cutoff: str = FORECAST_CUTOF
     out = out_dir or job_dir(spark, "lagged_forecast")
     is_test = F.col("dt") >= F.to_date(F.lit(cutoff))
     test = rows.where(is_test)
-    _, scored = fit_save_score(rows.where(~is_test), test, forest, "forest", None, f"{out}/scored", features)
+    scored = fit_save_score(rows.where(~is_test), test, forest, "forest", None, f"{out}/scored", features)
     predicted = scored.select("market_id", "dt", "prediction")
     return test.select("market_id", "dt", "label", "naive").join(predicted, ["market_id", "dt"], "left").select(
         "market_id", "dt", "label", "prediction", "naive"
     )
+
+
+def selected_factor_model(
+    spark: SparkSession,
+    root: str,
+    train_share: float = 0.7,
+    min_abs_rho: float = 0.5,
+    trees: int = 10,
+    rounds: int = 3,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Predict the close from the factors that correlate with it, by both tree models.
+
+    Per market, candidates whose Spearman's rho with the close on the training rows is
+    at least ``min_abs_rho`` either way become the only features.  Rows that lack one of
+    them are left out.  Every market keeps a row for each model; its metrics are null
+    where no factor was kept or no training or test row is left.  Writes the scored rows.
+    """
+    out = out_dir or job_dir(spark, "selected_factor_model")
+    split = store(spark, with_split(common.filled_panel(spark, root), train_share=train_share), f"{out}/split_panel")
+    rho = factor_correlations(common.long_form(split.where("is_train"), FEATURE_CANDIDATES))
+    kept = rho.where(F.abs("rho") >= min_abs_rho).groupBy("market_id").agg(F.collect_set("factor").alias("_kept"))
+    candidates = F.array(*[F.lit(c) for c in FEATURE_CANDIDATES])
+    factors = (
+        split.select("market_id").distinct().join(kept, "market_id", "left")
+        .select("market_id", F.array_intersect(candidates, F.coalesce("_kept", F.array().cast("array<string>"))).alias("factors"))
+    )
+    factors = store(spark, factors, f"{out}/factors")
+
+    values = F.create_map(*chain.from_iterable((F.lit(c), F.col(c).cast("double")) for c in FEATURE_CANDIDATES))
+    rows = (
+        split.join(factors, "market_id")
+        .withColumn("_values", values)
+        .withColumn("inputs", F.transform("factors", lambda f: F.col("_values")[f]))
+        .where(is_present(LABEL) & F.forall("inputs", lambda v: v.isNotNull() & ~F.isnan(v)))
+        .select("market_id", "dt", F.col(LABEL).cast("double").alias("label"), "is_train", "inputs")
+    )
+    rows = by_series(rows.withColumn("inputs", array_to_vector("inputs")))
+    usable = rows.join(factors.where(F.size("factors") > 0).select("market_id"), "market_id", "left_semi")
+    models = {"forest": lambda: forest(numTrees=trees), "boosted": lambda: boosted(maxIter=rounds)}
+    scored = [
+        fit_save_score(
+            usable.where("is_train"), usable.where("NOT is_train"), make, name, f"{out}/models/{name}", f"{out}/scored/{name}", ["inputs"]
+        )
+        for name, make in models.items()
+    ]
+    measured = metrics.regression_metrics(scored[0].unionByName(scored[1])).drop("n")
+    counts = rows.groupBy("market_id").agg(F.count_if("is_train").alias("train_rows"), F.count_if(~F.col("is_train")).alias("n"))
+    none = F.lit(0).cast("long")
+    return (
+        factors.withColumn("model", F.explode(F.array(*[F.lit(name) for name in models])))
+        .join(counts, "market_id", "left")
+        .join(measured, ["market_id", "model"], "left")
+        .select(
+            "market_id", "model", "factors", F.coalesce("train_rows", none).alias("train_rows"), F.coalesce("n", none).alias("n"),
+            "closeness", "mse", "rmse", "mae", "r2",
+        )
+    )
+
+
+HOURLY_FEATURES = [
+    "change_1", "change_2", "range_1", "range_2", "range_3", "place_1", "volume_change_1", "volume_change_2",
+    "vwap_distance", "gap_hours", "hour", "weekday",
+]
+
+
+def hourly_examples(bars: DataFrame) -> DataFrame:
+    """Per hourly bar with three earlier ones: its close, the close before, and features of
+    the three bars before it and of its start.
+
+    Features are ratios, so markets of any price level and volume share one model.
+    """
+    by_time = Window.partitionBy("market_id").orderBy("window_start")
+    before = lambda c, k: F.lag(c, k).over(by_time)
+    past = bars.select(
+        "market_id", "window_start", F.col("close").alias("label"),
+        *[before(c, k).alias(f"{c}_{k}") for c in ("close", "high", "low", "base_volume") for k in (1, 2, 3)],
+        before("vwap", 1).alias("vwap_1"),
+        before("window_start", 1).alias("start_1"),
+    ).where("close_3 IS NOT NULL")
+    hours = F.floor(F.unix_micros("window_start") / F.lit(3_600_000_000))
+    ratio = lambda a, b: F.log(F.col(a) / F.col(b))
+    return past.select(
+        "market_id", "window_start", "label", F.col("close_1").alias("naive"),
+        ratio("close_1", "close_2").alias("change_1"), ratio("close_2", "close_3").alias("change_2"),
+        *[ratio(f"high_{k}", f"low_{k}").alias(f"range_{k}") for k in (1, 2, 3)],
+        ratio("close_1", "low_1").alias("place_1"),
+        ratio("base_volume_1", "base_volume_2").alias("volume_change_1"),
+        ratio("base_volume_2", "base_volume_3").alias("volume_change_2"),
+        ratio("vwap_1", "close_1").alias("vwap_distance"),
+        ((F.unix_micros("window_start") - F.unix_micros("start_1")) / F.lit(3_600_000_000)).alias("gap_hours"),
+        F.pmod(hours, F.lit(24)).cast("double").alias("hour"),
+        F.pmod(F.floor(hours / 24) + 3, F.lit(7)).cast("double").alias("weekday"),
+    )
+
+
+def hourly_price_forecast(spark: SparkSession, root: str, cutoff: str = "2017-06-01", out_dir: str | None = None) -> DataFrame:
+    """Next hourly close of every market, by one forest trained on all markets together.
+
+    The forest learns the close relative to the close before.  Bars from ``cutoff`` (UTC)
+    on are forecast, from earlier bars alone.  Without any training example the
+    prediction is null.
+    """
+    out = out_dir or job_dir(spark, "hourly_price_forecast")
+    rows = store(spark, hourly_examples(interval_bars(clean_trades(spark, root), 60)), f"{out}/examples")
+    cut = F.unix_date(F.to_date(F.lit(cutoff))).cast("long") * MICROS_PER_DAY
+    is_test = F.unix_micros("window_start") >= cut
+    test, train = rows.where(is_test), rows.where(~is_test).withColumn("change", F.col("label") / F.col("naive"))
+    columns = ["market_id", "window_start", "naive", "label"]
+    if train.isEmpty():
+        return test.select(*columns, F.lit(None).cast("double").alias("prediction"))
+    learner = forest(maxDepth=8).setLabelCol("change").setPredictionCol("_change")
+    model = Pipeline(stages=[VectorAssembler(inputCols=HOURLY_FEATURES, outputCol="features"), learner]).fit(train)
+    return model.transform(test).select(*columns, (F.col("naive") * F.col("_change")).alias("prediction"))

@@ -15,7 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..config import STREAM_LATENESS_SECONDS
 from ..functions.dates import utc_day
-from ..plans.incremental import current_trade_bars, merge_trade_batch, trade_months
+from ..plans.incremental import current_board, current_trade_bars, merge_board_batch, merge_trade_batch, trade_months
+from ..session import path_exists
 from ..sources.trades import TRADE_COLUMNS, is_valid_trade, normalized_side
 
 TRADE_SCHEMA = "trade_id bigint, market_id bigint, trade_ts timestamp, price double, amount double, side string, recv_ts timestamp"
@@ -62,6 +63,35 @@ def start_daily_bar_stream(
     return writer.start()
 
 
+def start_board_stream(
+    spark: SparkSession,
+    landing: str,
+    table_dir: str,
+    checkpoint_dir: str,
+    lateness_seconds: int = STREAM_LATENESS_SECONDS,
+    files_per_batch: int = 1,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Keep a board of every market current from the trade stream: its last price, and
+    the change, range and volume of its latest 24 hours.
+
+    Messages count, and progress is kept, as in :func:`start_daily_bar_stream`.
+    """
+    arriving = read_trade_stream(spark, landing, files_per_batch).where(_within_allowance(lateness_seconds))
+
+    def write_batch(df: DataFrame, batch_id: int) -> None:
+        merge_board_batch(spark, df, table_dir, batch_id)
+
+    writer = arriving.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    return writer.start()
+
+
+def live_board(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The board as the stream has left it: one row per market with a counted trade."""
+    return current_board(spark, table_dir)
+
+
 def current_bars(spark: SparkSession, table_dir: str) -> DataFrame:
     """The bar table as the stream has left it: one row per (market_id, dt)."""
     return current_trade_bars(spark, table_dir)
@@ -102,17 +132,12 @@ def start_dedup_stream(
             .select("trade_id", *[F.col(f"t.{c}").alias(c) for c in cols])
             .withColumn("trade_month", F.trunc(utc_day(F.col("trade_ts")), "MM"))
         )
-        if batch_id > 0:
-            try:
-                months = trade_months(firsts)
-                seen = (
-                    spark.read.schema(DEDUP_SCHEMA).parquet(out_dir)
-                    .where((F.col("batch_id") < batch_id) & F.col("trade_month").isin(months))
-                )
-                firsts = firsts.join(seen.select("trade_month", "trade_id"), ["trade_month", "trade_id"], "left_anti")
-            except Exception as err:
-                if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-                    raise
+        if path_exists(spark, out_dir):
+            seen = (
+                spark.read.schema(DEDUP_SCHEMA).parquet(out_dir)
+                .where((F.col("batch_id") < batch_id) & F.col("trade_month").isin(trade_months(firsts)))
+            )
+            firsts = firsts.join(seen.select("trade_month", "trade_id"), ["trade_month", "trade_id"], "left_anti")
         firsts.write.mode("overwrite").partitionBy("trade_month").parquet(f"{out_dir}/batch_id={batch_id}")
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
