@@ -1,17 +1,23 @@
 """Repeated passages, removed byte for byte as a suffix array finds them.
 
 Every string of a least length that starts at two or more places is found.  A string's
-anchor is the smallest hash among its substrings of 200 bytes, so equal strings have equal
-anchors and meet in one task.  Only stretches of text whose anchor occurs twice are sent.
+anchor is the smallest hash among its substrings of half that length, so equal strings have
+equal anchors and meet in one task.  Only stretches of text whose anchor occurs twice are sent.
 Each task puts its stretches into a Burrows-Wheeler transform and derives the lengths of
 common prefixes of neighbouring suffixes by increasing value: intervals of suffixes are
 extended backwards, breadth first, and the search stops at the least length.  Neighbours
 that no interval has parted by then share a passage.
+
+A banner of 300 bytes on every page gives all its pages one anchor, though nothing longer is
+repeated.  Such a group is dealt to many tasks.  They only drop equal stretches; what is left
+is cut anew around longer anchors, which tell the pages apart, until every group is small.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,10 +28,11 @@ from factorlens.llm.shingles import byte_hashes
 from factorlens.llm.storage import stored
 
 LEAST_BYTES = 400
-ANCHOR_BYTES = 200
 #: Starts looked at together, and bytes put into one transform unless a single anchor has more.
 TILE = 1 << 19
 BATCH_BYTES = 2 << 20
+#: Stretches around one anchor that one task compares; larger groups are split.
+GROUP_STRETCHES = 8000
 
 
 def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
@@ -36,19 +43,33 @@ def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     return pick(values[: len(values) - (width - span)], values[width - span :])
 
 
-def _tiles(data: np.ndarray, ends: np.ndarray, least: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each tile of starts: where it begins, hashes of its anchors' candidates, and each start's anchor.
+class _Stretches(NamedTuple):
+    """Runs of starts whose strings share an anchor."""
 
-    A start has no anchor (0) if fewer than ``least`` bytes of its text follow.
-    """
-    gram = min(ANCHOR_BYTES, least)
+    anchor: np.ndarray
+    owner: np.ndarray  # the text of each
+    first: np.ndarray  # its first start
+    last: np.ndarray  # the start after its last
+    twice: np.ndarray  # whether the anchor comes more than once in it
+
+
+def _stretches(data: np.ndarray, ends: np.ndarray, least: int, gram: int) -> Iterator[_Stretches]:
+    """The stretches of joined texts, tile by tile.  Strings that would run over a text's end are in none."""
     for at in range(0, len(data) - least + 1, TILE):
-        tile = data[at : at + TILE + least - 1]
-        hashes = byte_hashes(tile, gram)
+        hashes = byte_hashes(data[at : at + TILE + least - 1], gram)
         anchor = _sliding(hashes, least - gram + 1, np.minimum)
         starts = np.arange(at, at + len(anchor))
-        anchor[starts + least > ends[np.searchsorted(ends, starts, side="right")]] = 0
-        yield at, hashes, anchor
+        owner = np.searchsorted(ends, starts, side="right")
+        anchor[starts + least > ends[owner]] = 0
+        first = np.flatnonzero(np.append(True, (anchor[1:] != anchor[:-1]) | (owner[1:] != owner[:-1])))
+        last = np.append(first[1:], len(anchor))
+        first, last = first[anchor[first] != 0], last[anchor[first] != 0]
+        anchor, owner = anchor[first], owner[first]
+        span = last - first + least - gram
+        begin = np.cumsum(span) - span
+        inside = hashes[np.arange(span.sum()) + np.repeat(first - begin, span)]
+        twice = np.add.reduceat(inside == np.repeat(anchor, span), begin, dtype=np.int64) > 1 if len(first) else first > 0
+        yield _Stretches(anchor, owner, at + first, at + last, twice)
 
 
 def _joined(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -57,55 +78,53 @@ def _joined(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(texts.buffers()[2] or b"", np.uint8)[ends[0] : ends[-1]], ends[1:] - ends[0]
 
 
-def _find_anchors(least: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The anchors of each text, each as often as it occurs."""
+def _find_anchors(least: int, gram: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The anchors of each text: one for each stretch, and one more if it comes again in the same stretch."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b.slice(at, 256) for b in batches for at in range(0, b.num_rows, 256)):
             data, ends = _joined(batch.column("text"))
             found, owner = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
-            for at, hashes, anchor in _tiles(data, ends, least):
-                pad = np.zeros(len(hashes) - len(anchor), np.uint64)
-                used = _sliding(np.concatenate([pad, anchor, pad]), len(pad) + 1, np.maximum) == hashes
-                found.append(hashes[used])
-                owner.append(np.searchsorted(ends, at + np.flatnonzero(used), side="right"))
+            for part in _stretches(data, ends, least, gram):
+                found.append(np.repeat(part.anchor, 1 + part.twice))
+                owner.append(np.repeat(part.owner, 1 + part.twice))
             values, owners = np.concatenate(found).view(np.int64), np.concatenate(owner)
             cuts = np.searchsorted(owners, np.arange(batch.num_rows + 1)).astype(np.int32)
             anchors = pa.ListArray.from_arrays(pa.array(cuts), pa.array(values))
             size = pa.array(np.diff(ends, prepend=0), pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column("digest"), size, anchors], names=["digest", "size", "anchors"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("digest"), batch.column("base"), size, anchors], names=["digest", "base", "size", "anchors"]
+            )
 
     return run
 
 
-def _cut_stretches(least: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Stretches of text whose strings share an anchor that occurs more than once."""
+def _cut_stretches(least: int, gram: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Stretches around anchors that occur more than once, dealt to the parts of their anchor's group."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b.slice(at, 64) for b in batches for at in range(0, b.num_rows, 64)):
             data, ends = _joined(batch.column("text"))
-            wanted = np.unique(batch.column("anchors").flatten().to_numpy(zero_copy_only=False).view(np.uint64))
             begins = np.append(0, ends[:-1])
+            anchors = batch.column("anchors").flatten()
+            wanted, at = np.unique(anchors.field("anchor").to_numpy().view(np.uint64), return_index=True)
+            parts = anchors.field("parts").to_numpy()[at]
+            digests, bases = batch.column("digest").to_pylist(), batch.column("base").to_numpy()
             rows = []
-            for at, _, anchor in _tiles(data, ends, least):
-                owner = np.searchsorted(ends, at + np.arange(len(anchor)), side="right")
-                new = np.flatnonzero((anchor[1:] != anchor[:-1]) | (owner[1:] != owner[:-1])) + 1
-                first = np.append(0, new)
-                last = np.append(new, len(anchor))
-                keep = (anchor[first] != 0) & np.isin(anchor[first], wanted)
-                rows += [
-                    (int(anchor[a].view(np.int64)), owner[a], int(at + a - begins[owner[a]]), data[at + a : at + b + least - 1].tobytes())
-                    for a, b in zip(first[keep], last[keep])
-                ]
-            value, owner, start, stretch = zip(*rows) if rows else ((), (), (), ())
+            for found in _stretches(data, ends, least, gram):
+                place = np.minimum(np.searchsorted(wanted, found.anchor), len(wanted) - 1)
+                keep = wanted[place] == found.anchor
+                anchor, owner, first, last = (x[keep] for x in found[:4])
+                start = first - begins[owner] + bases[owner]
+                columns = anchor.view(np.int64), parts[place[keep]], owner, start, first, last + least - 1
+                for value, split, text, begin, a, b in zip(*(c.tolist() for c in columns)):
+                    part = zlib.crc32(digests[text], begin & 0xFFFFFFFF) % split
+                    rows.append((value, part, split > 1, digests[text], begin, data[a:b].tobytes()))
+            columns = zip(*rows) if rows else [()] * 6
+            types = pa.int64(), pa.int32(), pa.bool_(), pa.binary(), pa.int64(), pa.binary()
             yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(value, pa.int64()),
-                    batch.column("digest").take(pa.array(owner, pa.int64())),
-                    pa.array(start, pa.int64()),
-                    pa.array(stretch, pa.binary()),
-                ],
-                names=["anchor", "digest", "start", "stretch"],
+                [pa.array(column, kind) for column, kind in zip(columns, types)],
+                names=["anchor", "part", "split", "digest", "start", "stretch"],
             )
 
     return run
@@ -180,19 +199,22 @@ def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
-def _search(least: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Spans of each text that repeat, from stretches sorted by anchor.
+def _search(least: int, gram: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Spans of each text that repeat, from stretches sorted by anchor and part.
 
-    A stretch that comes again repeats as a whole, so only its first copy is held and searched.
+    A stretch that comes again repeats as a whole, so only its first copy is held and searched.  The
+    first copies of a split group are not searched here but returned, with their bytes as ``rest``.
     """
+    # All strings around an anchor of full length are equal, however many of them a stretch holds.
+    known_by = least if gram == least else None
 
-    def found(held: dict[tuple[int, bytes], list]) -> list[tuple[bytes, int, int]]:
+    def found(held: dict[tuple[int, bytes], list]) -> list[tuple]:
         group: dict[int, int] = {}
         for anchor, _ in held:
             group[anchor] = group.get(anchor, 0) + 1
-        rows = [(d, s, s + len(x)) for (_, x), (d, s, again) in held.items() if again]
+        rows = [(d, s, s + len(x), None) for d, s, x, again in held.values() if again]
         # A stretch alone with its anchor that came again has nothing left to find.
-        open_ = [(x, d, s) for (a, x), (d, s, again) in held.items() if group[a] > 1 or not again]
+        open_ = [(x, d, s) for (a, _), (d, s, x, again) in held.items() if group[a] > 1 or not again]
         if not open_:
             return rows
         symbols = np.frombuffer(b"\xff".join(x for x, _, _ in open_) + b"\xff", np.uint8) + np.uint8(1)
@@ -203,33 +225,43 @@ def _search(least: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
             begin += len(stretch) + 1
             if len(hits):
                 cuts = np.flatnonzero(np.diff(hits) > least) + 1
-                rows += [(digest, start + int(h[0]), start + int(h[-1]) + least) for h in np.split(hits, cuts)]
+                rows += [(digest, start + int(h[0]), start + int(h[-1]) + least, None) for h in np.split(hits, cuts)]
         return rows
 
-    def table(rows: list[tuple[bytes, int, int]]) -> pa.RecordBatch:
-        digest, begin, end = zip(*rows) if rows else ((), (), ())
+    def table(rows: list[tuple]) -> pa.RecordBatch:
+        columns = zip(*rows) if rows else [()] * 4
+        types = pa.binary(), pa.int64(), pa.int64(), pa.binary()
         return pa.RecordBatch.from_arrays(
-            [pa.array(digest, pa.binary()), pa.array(begin, pa.int64()), pa.array(end, pa.int64())],
-            names=["digest", "begin", "end"],
+            [pa.array(column, kind) for column, kind in zip(columns, types)], names=["digest", "begin", "end", "rest"]
         )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[tuple[int, bytes], list] = {}
+        passed: dict[bytes, tuple | None] = {}  # first copies of the split group's part, until they come again
         size, last = 0, None
         for batch in batches:
-            again = []
-            for anchor, digest, start, stretch in zip(*(c.to_pylist() for c in batch.columns)):
-                if anchor != last and size > BATCH_BYTES:
-                    yield table(found(held))
-                    held, size = {}, 0
-                last = anchor
-                if (anchor, stretch) in held:
-                    held[anchor, stretch][2] = True
-                    again.append((digest, start, start + len(stretch)))
+            rows: list[tuple] = []
+            for anchor, part, split, digest, start, stretch in zip(*(c.to_pylist() for c in batch.columns)):
+                if (anchor, part) != last:
+                    passed = {}
+                    if size > BATCH_BYTES:
+                        yield table(found(held))
+                        held, size = {}, 0
+                last = anchor, part
+                whole, same = (digest, start, start + len(stretch), None), stretch[:known_by]
+                if split and same in passed:
+                    rows += [whole, *filter(None, [passed[same]])]
+                    passed[same] = None
+                elif split:
+                    rows.append((*whole[:3], stretch))
+                    passed[same] = whole
+                elif (anchor, same) in held:
+                    held[anchor, same][3] = True
+                    rows.append(whole)
                 else:
-                    held[anchor, stretch] = [digest, start, False]
+                    held[anchor, same] = [digest, start, stretch, False]
                     size += len(stretch)
-            yield table(again)
+            yield table(rows)
         yield table(found(held))
 
     return run
@@ -251,34 +283,52 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def cut_repeated_passages(docs: DataFrame, text: str = "text", least: int = LEAST_BYTES) -> DataFrame:
+def _compare(rows: DataFrame, least: int, gram: int, group: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Each text's anchors and copies, the texts with a repeated anchor, and what the search returns for them."""
+    by = ["digest", "base"]
+    anchors = stored(
+        rows.mapInArrow(_find_anchors(least, gram), "digest binary, base long, size long, anchors array<long>")
+        .groupBy(by).agg(F.first("size").alias("size"), F.first("anchors").alias("anchors"), F.count("*").alias("copies")),
+        "anchors",
+    )
+    placed = anchors.select(*by, "copies", F.explode("anchors").alias("anchor"))
+    repeated = placed.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
+    parts = repeated.select("anchor", F.ceil(F.col("n") / group).cast("int").alias("parts"))
+    wanted = placed.join(parts, "anchor").groupBy(*by, "copies").agg(F.collect_set(F.struct("anchor", "parts")).alias("anchors"))
+    texts = stored(rows.groupBy(by).agg(F.first("text").alias("text")).join(wanted, by), "texts-with-repeats")
+    cut = texts.select(*by, "text", "anchors").mapInArrow(
+        _cut_stretches(least, gram), "anchor long, part int, split boolean, digest binary, start long, stretch binary"
+    )
+    searched = cut.repartition("anchor", "part").sortWithinPartitions("anchor", "part").mapInArrow(
+        _search(least, gram), "digest binary, begin long, end long, rest binary"
+    )
+    return anchors, texts, stored(searched, "repeated-spans")
+
+
+def cut_repeated_passages(
+    docs: DataFrame, text: str = "text", least: int = LEAST_BYTES, group_stretches: int = GROUP_STRETCHES
+) -> DataFrame:
     """``digest`` (MD5 of the text), removed ``spans`` and ``kept`` bytes of every text that loses something.
 
     A byte goes if it lies in a string of ``least`` bytes that starts at another place too, in the
     same text or another.  There is one row for each different text; spans are sorted and apart.
     Texts are read as UTF-8, and nulls as empty.  Other columns are ignored.
 
-    A task holds the different stretches around one anchor, and no more than one copy of each.
+    A task compares at most about ``group_stretches`` (four or more) stretches around one anchor.
     """
     content = F.coalesce(F.col(text), F.lit(""))
-    rows = docs.select(F.unhex(F.md5(content)).alias("digest"), content.alias("text")).where(F.octet_length("text") >= least)
-    anchors = stored(
-        rows.mapInArrow(_find_anchors(least), "digest binary, size long, anchors array<long>")
-        .groupBy("digest").agg(F.first("size").alias("size"), F.first("anchors").alias("anchors"), F.count("*").alias("copies")),
-        "anchors",
-    )
-    placed = anchors.select("digest", "copies", F.explode("anchors").alias("anchor"))
-    repeated = placed.groupBy("anchor").count().where("count > 1").select("anchor")
-    wanted = placed.join(repeated, "anchor").groupBy("digest", "copies").agg(F.collect_set("anchor").alias("anchors"))
-    texts = stored(
-        rows.groupBy("digest").agg(F.first("text").alias("text")).join(wanted, "digest"),
-        "texts-with-repeats",
-    )
-    spans = (
-        texts.mapInArrow(_cut_stretches(least), "anchor long, digest binary, start long, stretch binary")
-        .repartition("anchor").sortWithinPartitions("anchor")
-        .mapInArrow(_search(least), "digest binary, begin long, end long")
-    )
+    rows = docs.select(
+        F.unhex(F.md5(content)).alias("digest"), F.lit(0).cast("long").alias("base"), content.alias("text")
+    ).where(F.octet_length("text") >= least)
+    gram = least // 2
+    anchors, texts, searched = _compare(rows, least, gram, group_stretches)
+    spans = searched.where("rest IS NULL")
+    while not (rest := searched.where("rest IS NOT NULL")).isEmpty():
+        gram = least - (least - gram) // 4
+        left = rest.select("digest", F.col("begin").alias("base"), F.col("rest").alias("text"))
+        searched = _compare(left, least, gram, group_stretches)[2]
+        spans = spans.unionByName(searched.where("rest IS NULL"))
+
     found = spans.groupBy("digest").agg(F.collect_list(F.struct("begin", "end")).alias("found"))
     cut = texts.where("copies = 1").select("digest", "text").join(found, "digest").mapInArrow(
         _cut_out, "digest binary, spans array<struct<begin:long,end:long>>, kept binary"

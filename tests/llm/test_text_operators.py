@@ -148,15 +148,19 @@ def test_blocks_of_a_large_group_give_the_same_links(spark, monkeypatch):
     assert {r.n_links for r in whole} == {39}
 
 
-@pytest.mark.parametrize("least", [8, 30])
-def test_removed_bytes_equal_all_substrings(spark, least):
+@pytest.mark.parametrize("least, group", [(8, 8000), (30, 8000), (8, 4), (30, 4)])
+def test_removed_bytes_equal_all_substrings(spark, least, group):
     shared = [sentence(i, 12) for i in range(4)]
     texts = [f"{sentence(i, 9)} {shared[i % 4]} {sentence(i + 40, 5)}{shared[i % 3]}" for i in range(10)]
-    texts += [texts[0], texts[0], "abcabcabc" * 12, None, "", "é" * 40, "short"]
+    texts += [texts[0], texts[0], "abcabcabc" * 12, "abcabcabc" * 9 + "d", None, "", "é" * 40, "short"]
+    banner = sentence(80, 9)[:28]  # longer than half of 30 bytes, and never repeated with what surrounds it
+    texts += [f"{i * 7919} {banner} {i * 104729}" for i in range(30)]
     seen = Counter(t[i : i + least] for t in map(lambda t: (t or "").encode(), texts) for i in range(len(t) - least + 1))
     got = {
         bytes(r.digest): r
-        for r in repeated_bytes.cut_repeated_passages(spark.createDataFrame(list(enumerate(texts)), DOCS), least=least).collect()
+        for r in repeated_bytes.cut_repeated_passages(
+            spark.createDataFrame(list(enumerate(texts)), DOCS), least=least, group_stretches=group
+        ).collect()
     }
     for text in texts:
         raw = (text or "").encode()
