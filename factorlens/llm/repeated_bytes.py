@@ -92,9 +92,7 @@ def _find_anchors(least: int, gram: int) -> Callable[[Iterator[pa.RecordBatch]],
             cuts = np.searchsorted(owners, np.arange(batch.num_rows + 1)).astype(np.int32)
             anchors = pa.ListArray.from_arrays(pa.array(cuts), pa.array(values))
             size = pa.array(np.diff(ends, prepend=0), pa.int64())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("digest"), batch.column("base"), size, anchors], names=["digest", "base", "size", "anchors"]
-            )
+            yield pa.RecordBatch.from_arrays([batch.column("key"), size, anchors], names=["key", "size", "anchors"])
 
     return run
 
@@ -109,7 +107,8 @@ def _cut_stretches(least: int, gram: int) -> Callable[[Iterator[pa.RecordBatch]]
             anchors = batch.column("anchors").flatten()
             wanted, at = np.unique(anchors.field("anchor").to_numpy().view(np.uint64), return_index=True)
             parts = anchors.field("parts").to_numpy()[at]
-            digests, bases = batch.column("digest").to_pylist(), batch.column("base").to_numpy()
+            keys = batch.column("key").to_pylist()
+            digests, bases = [k[:16] for k in keys], np.array([int.from_bytes(k[16:]) for k in keys])
             rows = []
             for found in _stretches(data, ends, least, gram):
                 place = np.minimum(np.searchsorted(wanted, found.anchor), len(wanted) - 1)
@@ -284,19 +283,21 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _compare(rows: DataFrame, least: int, gram: int, group: int) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Each text's anchors and copies, the texts with a repeated anchor, and what the search returns for them."""
-    by = ["digest", "base"]
+    """Each text's anchors and copies, the texts with a repeated anchor, and what the search returns for them.
+
+    A text's ``key`` is its digest; that of a stretch is the digest of its text and, in 8 bytes, its start.
+    """
     anchors = stored(
-        rows.mapInArrow(_find_anchors(least, gram), "digest binary, base long, size long, anchors array<long>")
-        .groupBy(by).agg(F.first("size").alias("size"), F.first("anchors").alias("anchors"), F.count("*").alias("copies")),
+        rows.mapInArrow(_find_anchors(least, gram), "key binary, size long, anchors array<long>")
+        .groupBy("key").agg(F.first("size").alias("size"), F.first("anchors").alias("anchors"), F.count("*").alias("copies")),
         "anchors",
     )
-    placed = anchors.select(*by, "copies", F.explode("anchors").alias("anchor"))
+    placed = anchors.select("key", "copies", F.explode("anchors").alias("anchor"))
     repeated = placed.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
     parts = repeated.select("anchor", F.ceil(F.col("n") / group).cast("int").alias("parts"))
-    wanted = placed.join(parts, "anchor").groupBy(*by, "copies").agg(F.collect_set(F.struct("anchor", "parts")).alias("anchors"))
-    texts = stored(rows.groupBy(by).agg(F.first("text").alias("text")).join(wanted, by), "texts-with-repeats")
-    cut = texts.select(*by, "text", "anchors").mapInArrow(
+    wanted = placed.join(parts, "anchor").groupBy("key", "copies").agg(F.collect_set(F.struct("anchor", "parts")).alias("anchors"))
+    texts = stored(rows.groupBy("key").agg(F.first("text").alias("text")).join(wanted, "key"), "texts-with-repeats")
+    cut = texts.select("key", "text", "anchors").mapInArrow(
         _cut_stretches(least, gram), "anchor long, part int, split boolean, digest binary, start long, stretch binary"
     )
     searched = cut.repartition("anchor", "part").sortWithinPartitions("anchor", "part").mapInArrow(
@@ -317,25 +318,24 @@ def cut_repeated_passages(
     A task compares at most about ``group_stretches`` (four or more) stretches around one anchor.
     """
     content = F.coalesce(F.col(text), F.lit(""))
-    rows = docs.select(
-        F.unhex(F.md5(content)).alias("digest"), F.lit(0).cast("long").alias("base"), content.alias("text")
-    ).where(F.octet_length("text") >= least)
+    rows = docs.select(F.unhex(F.md5(content)).alias("key"), content.alias("text")).where(F.octet_length("text") >= least)
     gram = least // 2
     anchors, texts, searched = _compare(rows, least, gram, group_stretches)
     spans = searched.where("rest IS NULL")
     while not (rest := searched.where("rest IS NOT NULL")).isEmpty():
         gram = least - (least - gram) // 4
-        left = rest.select("digest", F.col("begin").alias("base"), F.col("rest").alias("text"))
+        start = F.unhex(F.lpad(F.hex("begin"), 16, "0"))
+        left = rest.select(F.concat("digest", start).alias("key"), F.col("rest").alias("text"))
         searched = _compare(left, least, gram, group_stretches)[2]
         spans = spans.unionByName(searched.where("rest IS NULL"))
 
     found = spans.groupBy("digest").agg(F.collect_list(F.struct("begin", "end")).alias("found"))
-    cut = texts.where("copies = 1").select("digest", "text").join(found, "digest").mapInArrow(
+    cut = texts.where("copies = 1").select(F.col("key").alias("digest"), "text").join(found, "digest").mapInArrow(
         _cut_out, "digest binary, spans array<struct<begin:long,end:long>>, kept binary"
     )
     # A text with copies goes as a whole; it was searched for the sake of others.
     whole = anchors.where("copies > 1").select(
-        "digest",
+        F.col("key").alias("digest"),
         F.array(F.struct(F.lit(0).cast("long").alias("begin"), F.col("size").alias("end"))).alias("spans"),
         F.lit(b"").alias("kept"),
     )
