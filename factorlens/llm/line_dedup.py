@@ -1,7 +1,7 @@
-"""Line dedup by a deletion-neighbourhood join.
+"""Line dedup by hashes and a deletion-neighbourhood join.
 
-A line repeats an earlier one if one replaced, added or missing word turns one into the
-other.  Dropping that word from both gives equal texts, so lines are joined on hashes of
+A line repeats an earlier one if both have the same words.  A line of eight words or more also
+repeats one that a replaced, added or missing word turns into it.  Dropping that word from both gives equal texts, so lines are joined on hashes of
 the texts that remain after each deletion, and the earliest line of every match is kept.
 
 Emitting every deletion of every line would multiply the corpus.  One edited word leaves
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from factorlens.llm.storage import stored
 from factorlens.llm.words import plain_words
 
-#: Shorter lines are common speech ("Thank you."), neither compared nor removed.
+#: Shorter lines are removed only if all words are equal: one other word gives them another meaning.
 MIN_WORDS = 8
 #: A line's place orders lines by document and then by number.
 _LINES = 2**31
@@ -44,15 +44,15 @@ def _lines(docs: DataFrame, key: str, text: str) -> DataFrame:
     split = docs.where(F.col(key).isNotNull()).select(
         F.col(key).alias("key"), F.posexplode(F.split(text, "\n")).alias("line_no", "said")
     )
-    # Lines too short to hold enough words go at once.  The others are not filtered by their words
-    # before they are stored, since Spark would then split each line into words twice.
-    words = split.where(F.length("said") >= 2 * MIN_WORDS - 1).withColumn("words", plain_words(F.col("said")))
+    # Empty lines go at once.  The others are not filtered by their words before they are stored,
+    # since Spark would then split each line into words twice.
+    words = split.where(F.length("said") > 0).withColumn("words", plain_words(F.col("said")))
     return words.select(
         "key",
         "line_no",
-        F.when(F.size("words") >= MIN_WORDS, F.xxhash64("words")).alias("line"),
+        F.when(F.size("words") > 0, F.xxhash64("words")).alias("line"),
         _place(F.col("key"), F.col("line_no")).alias("place"),
-        _halves("words").alias("halves"),
+        F.when(F.size("words") >= MIN_WORDS, _halves("words")).alias("halves"),
     )
 
 
@@ -98,8 +98,8 @@ def _deletions(lines: DataFrame) -> DataFrame:
 def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key`` and ``removed``, the sorted numbers (from 0) of the lines that repeat an earlier one.
 
-    Lines are compared as words in lower case; those of fewer than eight words stay.  "Earlier" is a
-    smaller key, or the same key and a smaller number.  Documents that keep all lines are left out,
+    Lines are compared as words in lower case; those without a word stay, and those of fewer than
+    eight go only if all their words are those of an earlier line.  "Earlier" is a smaller key, or the same key and a smaller number.  Documents that keep all lines are left out,
     as are rows without a key or text.  Rows that repeat a key are one document, so equal lines
     at equal numbers of such rows do not count against each other.
     """

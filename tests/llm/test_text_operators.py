@@ -230,21 +230,25 @@ def test_removed_lines_equal_all_pairs(spark):
             change = random.randrange(4)
             words[at : at + 1] = [words[at : at + 1], ["edited"], [], [words[at], "added"]][change]
             said.append(" ".join(words))
-        docs.append((i, "\n".join([*said, "", "short line"])))
-    docs += [(70, None), (71, ""), (None, docs[0][1])]
+        docs.append((i, "\n".join([*said, "", "short line", "--", f"only line {i % 50}"])))
+    docs += [(70, None), (71, ""), (72, "Short line!\n--"), (73, "--"), (None, docs[0][1])]
 
     def near(a: list[str], b: list[str]) -> bool:
         head = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
-        return a == b or abs(len(a) - len(b)) <= 1 and a[head + (len(a) >= len(b)) :] == b[head + (len(b) >= len(a)) :]
+        return a == b or min(len(a), len(b)) >= 8 and abs(len(a) - len(b)) <= 1 and a[head + (len(a) >= len(b)) :] == b[head + (len(b) >= len(a)) :]
 
-    spoken = [(k, i, plain(x)) for k, t in docs if k is not None for i, x in enumerate((t or "").split("\n")) if len(plain(x)) >= 8]
+    spoken = [(k, i, plain(x)) for k, t in docs if k is not None for i, x in enumerate((t or "").split("\n")) if plain(x)]
     want = {(k, i) for n, (k, i, x) in enumerate(spoken) if any(near(x, y) for _, _, y in spoken[:n])}
+    assert {(1, 6), (50, 8), (72, 0)} < want  # short lines
     frame = spark.createDataFrame(docs, DOCS)
     assert {(r.doc_id, i) for r in line_dedup.repeated_lines(frame).collect() for i in r.removed} == want
     cleaned = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(frame).collect()}
     for key, text in docs:
         left = [x for i, x in enumerate((text or "").split("\n")) if (key, i) not in want]
-        assert cleaned.get(key) == (text if text is None or key is None else "\n".join(left))
+        if plain(text) and not plain("\n".join(left)):
+            assert key not in cleaned
+        else:
+            assert cleaned[key] == (text if text is None or key is None else "\n".join(left))
 
 
 def test_unmarked_turns_get_their_role(spark):
