@@ -2,8 +2,8 @@
 
 Bar history lines land as Parquet files.  Each micro-batch is merged into
 the incremental bar table (later downloads replace a day's bar), and the
-bars it changed are scored with their market's saved model; scores are kept
-per micro-batch and the latest one per (market_id, dt) is the answer, so a
+bars it changed are scored with their market's saved model, or get a null
+prediction if the market has none; scores are kept per micro-batch and the latest one per (market_id, dt) is the answer, so a
 revised bar replaces its earlier score.  The checkpoint records which files
 each micro-batch read, so a restarted stream neither skips nor repeats one.
 """
@@ -47,10 +47,9 @@ def start_scoring_stream(
         keys = sorted(r[0] for r in ex.select("market_id").distinct().collect())
 
         def score(k):
-            if k not in models:
-                return
             rows = ex.where(F.col("market_id") == F.lit(k)).coalesce(1)
-            out = models[k].transform(rows).select("dt", "label", F.col("prediction").cast("double").alias("prediction"))
+            scored = models[k].transform(rows) if k in models else rows.withColumn("prediction", F.lit(None))
+            out = scored.select("dt", "label", F.col("prediction").cast("double").alias("prediction"))
             out.write.mode("overwrite").parquet(f"{scores_dir}/batch={batch_id}/market_id={k}")
 
         with ThreadPoolExecutor(max_workers=2 * spark.sparkContext.defaultParallelism) as pool:

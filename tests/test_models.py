@@ -11,6 +11,8 @@ from factorlens.operators.models import by_series, fit_save_score, forest
 from factorlens.operators.rollup import interval_bars
 from factorlens.plans import common, correlation, modeling, trading
 from factorlens.plans import incremental as inc
+from factorlens.session import read_table
+from factorlens.streaming import scoring
 
 FIRST = dt.date(2017, 1, 1)
 
@@ -43,6 +45,17 @@ def test_fits_resume_share_series_and_keep_those_without_training_rows(spark, tm
     assert len(rest[2]) == 10 and rest[2].notna().all()
 
 
+def test_streamed_bars_of_markets_without_a_model_have_no_prediction(spark, sf0001, tmp_path):
+    read_table(spark, sf0001, "bar_lines").select("file_name", "line_no", "line").coalesce(1).write.parquet(f"{tmp_path}/landing")
+    scoring.start_scoring_stream(
+        spark, f"{tmp_path}/landing", read_table(spark, sf0001, "markets"), {}, f"{tmp_path}/state", f"{tmp_path}/checkpoint"
+    ).awaitTermination()
+    got = scoring.current_scores(spark, f"{tmp_path}/state").collect()
+    want = modeling.assemble_features(spark, sf0001).select("market_id", "dt", "label").collect()
+    assert want and sorted((r.market_id, r.dt, r.label) for r in got) == sorted(map(tuple, want))
+    assert all(r.prediction is None for r in got)
+
+
 def test_selected_factor_model_uses_the_factors_of_its_training_rows(spark, sf0001):
     got = modeling.selected_factor_model(spark, sf0001).toPandas()
     panel = common.filled_panel(spark, sf0001).toPandas()
