@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from factorlens.llm import benchmark_decontamination, line_dedup, ngram_jaccard, quality_rules, sequence_packing
 from factorlens.llm.queries import TOKENIZER
@@ -35,8 +36,10 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str)
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that hold no passage of the benchmark."""
-    leaks = benchmark_decontamination.find_leaks(docs, read_table(spark, root, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    # Documents are told apart by their text, since an id can be null.
+    known = docs.withColumn("_digest", F.md5("text"))
+    leaks = benchmark_decontamination.find_leaks(known, read_table(spark, root, "benchmark"), key="_digest")
+    return known.join(leaks.select("_digest").distinct(), "_digest", "left_anti").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
