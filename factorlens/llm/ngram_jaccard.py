@@ -101,7 +101,7 @@ def _compare(threshold: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
         said = rows.column("said").combine_chunks()
         key, side = rows.column("key").to_numpy(), rows.column("side").to_numpy()
         near = similar_pairs(*shingle_hashes(said, SHINGLE_WORDS), threshold)
-        if side.min() != side.max():
+        if not rows.column("within")[0].as_py():
             near &= side[:, None] != side
         root, before = key, None
         while before is None or (root != before).any():
@@ -168,7 +168,8 @@ def near_duplicates(
         "key", "group", F.pmod(F.xxhash64("key"), "blocks").cast("int").alias("side"),
         F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"),
     ).select(
-        "key", "side", F.xxhash64("group", F.least("side", "other"), F.greatest("side", "other")).alias("block")
+        "key", "side", (F.col("side") == F.col("other")).alias("within"),
+        F.xxhash64("group", F.least("side", "other"), F.greatest("side", "other")).alias("block"),
     )
     compared = stored(
         rows.join(dealt.hint("merge"), "key")  # candidates grow with the corpus, so they are never broadcast

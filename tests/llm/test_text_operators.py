@@ -148,6 +148,13 @@ def test_blocks_of_a_large_group_give_the_same_links(spark, monkeypatch):
     assert {r.n_links for r in whole} == {39}
 
 
+def test_links_count_once_if_a_block_has_an_empty_side(spark, monkeypatch):
+    monkeypatch.setattr(ngram_jaccard, "BLOCK_TEXTS", 1)
+    docs = [(2 * i + copy, f"{sentence(i, 80)} end{copy}") for i in range(12) for copy in (0, 1)]
+    got = ngram_jaccard.near_duplicates(spark.createDataFrame(docs, DOCS)).collect()
+    assert {(r.doc_id, r.class_id, r.n_links) for r in got} == {(k, k - k % 2, 1) for k, _ in docs}
+
+
 @pytest.mark.parametrize("least, group", [(8, 8000), (30, 8000), (8, 4), (30, 4)])
 def test_removed_bytes_equal_all_substrings(spark, least, group):
     shared = [sentence(i, 12) for i in range(4)]
