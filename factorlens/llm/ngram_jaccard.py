@@ -1,10 +1,12 @@
-"""N-gram Jaccard join with a MinHash LSH forest.
+"""N-gram Jaccard join with banded MinHash.
 
-Every text gets one label of MinHash values for each tree of the forest.  Sorted by label,
-texts that agree on a longer prefix are more similar.  Matched prefixes start at their full
-length and are shortened until the expected recall at the threshold reaches its target;
-whatever matched on a longer prefix still matches on the shorter one.  Texts that share a
-prefix in some tree are then compared exactly, on all their shingles.
+Every text gets several bands of MinHash values.  Their length is the longest with which the
+expected recall at the threshold reaches its target.  Texts that share a band are then compared
+exactly, on all their shingles.
+
+An LSH forest, which shortens matched prefixes of longer labels step by step, would have to go
+down to the same length for that recall.  Whatever matches on a longer prefix also matches on
+the shorter one, so it would find the same pairs.
 """
 
 from __future__ import annotations
