@@ -17,14 +17,17 @@ import uuid
 import zlib
 from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.fs as pafs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Payload bytes of a shard, and compressed bytes at which its file is rolled.
 SHARD_BYTES = 32 << 20
 ROLL_BYTES = 16 << 20
+#: Keys sampled for each shard to find where it begins.
+SHARD_SAMPLES = 100
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 MANIFEST = "file string, temporary string, records long, bytes long, sha256 string"
@@ -160,6 +163,31 @@ def _commit(root: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Recor
     return run
 
 
+def _first_keys(rows: DataFrame, n: int, shards: int) -> list[int]:
+    """The first key of each shard after shard 0, so that all have about the same payload bytes.
+
+    Keys are sampled by their hash, which gives the same shards on every run.
+    """
+    if shards == 1:
+        return []
+    sampled = F.pmod(F.xxhash64("key"), F.lit(max(1, n // (shards * SHARD_SAMPLES)))) == 0
+    sizes = rows.where(F.col("key").isNotNull() & sampled).groupBy("key").agg(F.sum(F.octet_length("html")))
+    keys, size = np.array(sorted(map(tuple, sizes.collect())), np.int64).reshape(-1, 2).T
+    total, before = int(size.sum()), np.cumsum(size) - size
+    at = np.searchsorted(before, [i * total // shards for i in range(1, shards)])
+    return np.unique(keys[at[at < len(keys)]]).tolist()
+
+
+def _shard(first_keys: list[int]) -> Column:
+    """How many of the sorted ``first_keys`` the key reaches, by bisection; none for a null key."""
+    if not first_keys:
+        return F.lit(0).cast("long")
+    known = F.array(*(F.lit(k).cast("long") for k in first_keys))
+    steps = F.array(*(F.lit(1 << i) for i in reversed(range(len(first_keys).bit_length()))))
+    reached = lambda at, step: F.when(F.get(known, at + step - 1) <= F.col("key"), at + step).otherwise(at)
+    return F.aggregate(steps, F.lit(0), reached).cast("long")
+
+
 def write_warc(
     pages: DataFrame,
     root: str,
@@ -175,13 +203,12 @@ def write_warc(
     Of rows with equal payloads, the one with the largest key is a response and the others
     revisit it; of rows that repeat a key and payload, one is the response.  A null payload is
     empty, a null key is smaller than any other, and a null URL is left out.  Other columns are ignored.
-    An empty table gives an archive without files.  Shards divide the range of keys evenly.
+    An empty table gives an archive without files.  Shards are ranges of keys with about equal payloads.
     """
     rows = pages.select(F.col(key).cast("long").alias("key"), F.col(url).alias("url"), F.coalesce(F.col(html), F.lit("")).alias("html"))
-    least, most, size = rows.agg(F.min("key"), F.max("key"), F.sum(F.octet_length("html"))).first()
+    n, size = rows.agg(F.count("*"), F.sum(F.octet_length("html"))).first()
     shards = max(1, -(-(size or 0) // shard_bytes))
-    width = -(-((most or 0) - (least or 0) + 1) // shards)
-    shard = F.coalesce(F.floor((F.col("key") - F.lit(least or 0)) / F.lit(width)), F.lit(0)).cast("long")
+    shard = _shard(_first_keys(rows, n, shards))
 
     digests = rows.select("key", F.sha1("html").alias("sha1"))
     groups = digests.groupBy("sha1").agg(F.max("key").alias("winner"), F.count("*").alias("n")).where("n > 1").drop("n")
