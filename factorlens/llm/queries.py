@@ -8,12 +8,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from factorlens.llm import (
     benchmark_decontamination,
     line_dedup,
+    main_text,
     ngram_jaccard,
     quality_classifier,
     quality_rules,
@@ -21,8 +22,10 @@ from factorlens.llm import (
     sequence_packing,
     token_counts,
     tokenizing,
+    vector_clusters,
     warc_archive,
 )
+from factorlens.llm.storage import stored
 from factorlens.session import job_dir, read_table
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -116,3 +119,21 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce("n_spans", none).alias("n_spans"),
         F.coalesce("kept_sha256", "sha256").alias("kept_sha256"),
     )
+
+
+def page_main_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every page, without the parts that its site repeats or declares to be no article."""
+    return main_text.extract_main_text(read_table(spark, root, "pages")).select("page_id", "url", "text", "n_chars")
+
+
+def embedding_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """The cluster of every embedding, with the inertia of its cluster and of all clusters."""
+    vectors = read_table(spark, root, "embeddings")
+    found = stored(vector_clusters.cluster_vectors(vectors, "vec_id", "embedding"), "clusters")
+    # One row for each cluster.
+    inertia = found.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    inertia = inertia.withColumn("inertia", F.sum("cluster_inertia").over(Window.partitionBy(F.lit(0))))
+    components = F.array_join(F.col("centroid").cast("array<string>"), ",")
+    return found.join(F.broadcast(inertia), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", F.sha2(components, 256).alias("centroid_sha256")
+    )
