@@ -13,8 +13,9 @@ from ..config import CORRELATION_FACTORS, DEFAULT_FACTOR_CHAIN, FEED_COLUMNS
 from ..operators.impute import apply_fill, fit_surrogates
 from ..operators.panel import build_panel
 from ..session import checkpoint, read_table
-from ..sources.bars import classify_lines, day_versions, bars_from_versions
+from ..sources.bars import bars_from_versions, classify_lines, day_versions, typed_lines
 from ..sources.feeds import ingest_chain, ingest_interest
+from ..sources.sinks import store
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -25,6 +26,11 @@ def classified_lines(spark: SparkSession, root: str) -> DataFrame:
     return classify_lines(table(spark, root, "bar_lines"), table(spark, root, "markets"))
 
 
+def stored_lines(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """The classified lines, written once for jobs that read them several times."""
+    return store(spark, typed_lines(classified_lines(spark, root)), f"{out}/lines")
+
+
 def bars(spark: SparkSession, root: str) -> DataFrame:
     return bars_from_versions(day_versions(classified_lines(spark, root)))
 

@@ -25,7 +25,7 @@ def factor_correlation_report(spark: SparkSession, root: str, factor_chain: str
     and the correlation table.
     """
     out = out_dir or job_dir(spark, "factor_correlation_report")
-    lines = common.classified_lines(spark, root)
+    lines = common.stored_lines(spark, root, out)
     store(spark, bar_source.quarantine(lines), f"{out}/quarantine")
     b = store(spark, bar_source.bars_from_versions(bar_source.day_versions(lines)), f"{out}/bars", ["market_id"])
     p = common.panel(spark, root, factor_chain, bar_table=b)

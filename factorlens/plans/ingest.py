@@ -21,7 +21,7 @@ def bar_history_ingest(spark: SparkSession, root: str, out_dir: str | None = Non
     lines, and returns the stored bar table.
     """
     out = out_dir or job_dir(spark, "bar_history_ingest")
-    lines = common.classified_lines(spark, root)
+    lines = common.stored_lines(spark, root, out)
     store(spark, bar_source.quarantine(lines), f"{out}/quarantine")
     return store(spark, bar_source.bars_from_versions(bar_source.day_versions(lines)), f"{out}/bars", ["market_id"])
 
@@ -67,7 +67,7 @@ def feed_quality_report(spark: SparkSession, root: str, out_dir: str | None = No
     """Per market: gaps, nulls, zeros, repeated and conflicting days, idle days and
     prices outside the day's range.  Writes and returns the report table."""
     out = out_dir or job_dir(spark, "feed_quality_report")
-    lines = store(spark, common.classified_lines(spark, root), f"{out}/lines")
+    lines = common.stored_lines(spark, root, out)
     versions = bar_source.day_versions(lines)
     report = bar_quality(
         bar_source.bars_from_versions(versions),

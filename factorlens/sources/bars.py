@@ -9,16 +9,21 @@ valid data lines to one bar per market and day, the newest download winning.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import NO_TRADE_VWAP, PRICE_COLUMNS
 from ..functions.dates import iso_day, monday_weekday
 from ..functions.text import comma_fields, field, is_plain_number, strip_one_cr
-from ..operators.ordering import running_sum
+from ..session import checkpoint
 
 BAR_FIELD_COUNT = 8
 
+#: Files and header positions that are sent to every task at most, some 50 MB; more are joined by shuffling.
+BROADCAST_ENTRIES = 500_000
+#: Lines compared with their predecessors in one task.
+REPEAT_BLOCK = 1 << 12
+
 # Rejection reasons, in the order they are tested.
 UNKNOWN_FILE = "unknown_file"
 FIELD_COUNT = "field_count"
@@ -35,6 +40,36 @@ def market_files(markets: DataFrame) -> DataFrame:
     return markets.select("market_id", file_name_of(F.col("dataset_code")).alias("file_name"))
 
 
+def file_index(bar_lines: DataFrame, markets: DataFrame, header_offsets: DataFrame | None = None) -> DataFrame:
+    """Per file: its market, the sorted line numbers of its headers, and the headers ``before`` them.
+
+    Headers are few, so they are filtered where they are read and only their positions are shuffled.
+    """
+    header = F.lower(F.substring_index(strip_one_cr(F.col("line")), ",", 1)) == F.lit("date")
+    found = bar_lines.where(header).groupBy("file_name").agg(F.array_sort(F.collect_set("line_no")).alias("headers"))
+    index = market_files(markets).join(found, "file_name", "full")
+    if header_offsets is None:
+        return index.withColumn("before", F.lit(0).cast("long"))
+    earlier = header_offsets.select("file_name", F.col("headers").alias("before"))
+    return index.join(earlier, "file_name", "full").withColumn("before", F.coalesce("before", F.lit(0).cast("long")))
+
+
+def positions_up_to(positions: str, value: str, longest: int) -> Column:
+    """How many of a row's sorted ``positions``, of which there are ``longest`` at most, are at or below ``value``.
+
+    Bisects: each step tries to pass half as many positions as the step before.
+    """
+    steps = [1 << i for i in reversed(range(longest.bit_length()))]
+    if not steps:
+        return F.lit(0).cast("long")
+    passed = lambda n, step: F.get(positions, (n + step - 1).cast("int")) <= F.col(value)
+    return F.aggregate(
+        F.array(*[F.lit(x).cast("long") for x in steps]),
+        F.lit(0).cast("long"),
+        lambda n, step: F.when(passed(n, step), n + step).otherwise(n),
+    )
+
+
 def classify_lines(bar_lines: DataFrame, markets: DataFrame, header_offsets: DataFrame | None = None) -> DataFrame:
     """Every landed line with its market, fields, kind and download number.
 
@@ -43,20 +78,24 @@ def classify_lines(bar_lines: DataFrame, markets: DataFrame, header_offsets: Dat
     header), dt and the seven raw numbers.  ``header_offsets`` (file_name,
     headers) gives the headers of a file already seen in earlier batches, when
     lines arrive in batches.
+
+    A line's download is found by bisecting the header positions of its file.
+    These are sent to every task, so the lines themselves are never shuffled.
     """
+    index = checkpoint(file_index(bar_lines, markets, header_offsets))
+    positions = F.coalesce(F.size("headers"), F.lit(0))
+    size = index.agg((F.count("*") + F.sum(positions)).alias("entries"), F.max(positions).alias("longest")).first()
+    if (size.entries or 0) <= BROADCAST_ENTRIES:
+        index = F.broadcast(index)
     text = strip_one_cr(F.col("line"))
     lines = (
         bar_lines.select("file_name", "line_no", "line")
-        .join(market_files(markets), "file_name", "left")
+        .join(index, "file_name", "left")
         .withColumn("fields", comma_fields(text))
         .withColumn("n_fields", F.size("fields"))
         .withColumn("is_header", F.lower(field(F.col("fields"), 0)) == F.lit("date"))
+        .withColumn("download", F.coalesce("before", F.lit(0)) + positions_up_to("headers", "line_no", size.longest or 0))
     )
-    lines = running_sum(lines, ["file_name"], "line_no", F.col("is_header").cast("int"), "download")
-    if header_offsets is not None:
-        lines = lines.join(header_offsets.select("file_name", "headers"), "file_name", "left").withColumn(
-            "download", F.col("download") + F.coalesce(F.col("headers"), F.lit(0))
-        )
     day = iso_day(field(F.col("fields"), 0))
     numbers_ok = F.lit(True)
     for i in range(1, BAR_FIELD_COUNT):
@@ -142,15 +181,35 @@ def conflicting_days(versions: DataFrame) -> DataFrame:
     )
 
 
-def repeated_lines(classified: DataFrame) -> DataFrame:
+def typed_lines(classified: DataFrame) -> DataFrame:
+    """What jobs need of classified lines when they read them more than once: the text of rejected
+    lines only, and a digest of the others."""
+    return classified.select(
+        "file_name", "line_no", "market_id", "is_header", "reason", "valid", "download", "dt", *PRICE_COLUMNS,
+        F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"), F.unhex(F.md5("line")).alias("digest"),
+    )
+
+
+def repeated_lines(typed: DataFrame) -> DataFrame:
     """Data lines equal to the line just before them in the same file.
 
-    The previous line is found by an equi-join on ``(file_name, line_no - 1)``,
-    a key that is unique per line, so a large file spreads over all tasks.
+    Lines are compared by digest within blocks of consecutive lines.  A block also gets the last line of the
+    block before it, so no comparison crosses blocks and a large file spreads over all tasks.
     """
-    data = classified.where(~F.col("is_header")).select("file_name", "line_no", "line", "market_id")
-    prev = classified.select("file_name", (F.col("line_no") + 1).alias("line_no"), F.col("line").alias("prev_line"))
-    return data.join(prev, ["file_name", "line_no"]).where(F.col("line") == F.col("prev_line")).drop("prev_line")
+    block = lambda line_no: F.floor(line_no / F.lit(REPEAT_BLOCK))
+    own = block(F.col("line_no"))
+    dealt = typed.select(
+        "file_name", "line_no", "market_id", "is_header", "digest", own.alias("own"),
+        F.explode(F.array_distinct(F.array(own, block(F.col("line_no") + 1)))).alias("block"),
+    )
+    w = Window.partitionBy("file_name", "block").orderBy("line_no")
+    before = F.lag(F.struct("line_no", "digest")).over(w)
+    return (
+        dealt.withColumn("_before", before)
+        .where((F.col("own") == F.col("block")) & ~F.col("is_header"))
+        .where((F.col("_before.line_no") == F.col("line_no") - 1) & (F.col("_before.digest") == F.col("digest")))
+        .select("file_name", "line_no", "market_id")
+    )
 
 
 def split_lines(bar_lines: DataFrame) -> DataFrame:

@@ -67,10 +67,42 @@ def test_bar_quarantine_reasons(landed):
     }
     conflicts = bar_source.conflicting_days(bar_source.day_versions(classified)).collect()
     assert [(r.dt.isoformat(), r.first_close, r.kept_close) for r in conflicts] == [("2016-01-03", 11.0, 11.5)]
-    repeated = bar_source.repeated_lines(classified).collect()
+    repeated = bar_source.repeated_lines(bar_source.typed_lines(classified)).collect()
     assert [r.line_no for r in repeated] == [4]
 
 
+@pytest.mark.parametrize("entries", [bar_source.BROADCAST_ENTRIES, 0])
+def test_downloads_of_many_headers_are_counted_without_shuffling_lines(spark, monkeypatch, entries):
+    monkeypatch.setattr(bar_source, "BROADCAST_ENTRIES", entries)
+    rng = np.random.default_rng(3)
+    texts = {f"history/F{f}.csv": [rng.choice(["Date,x", "dAtE\r", "1,2", "1,2", "", "dates"]) for _ in range(60 * f)] for f in range(5)}
+    texts["history/none.csv"] = ["1,2"] * 9
+    rows = [(f, i + 1, str(line)) for f, lines in texts.items() for i, line in enumerate(lines)]
+    lines = spark.createDataFrame(rows, "file_name string, line_no long, line string").repartition(5)
+    markets = spark.createDataFrame([(f, f"F{f}") for f in range(4)], "market_id long, dataset_code string")
+    seen = spark.createDataFrame([("history/F1.csv", 7), ("history/elsewhere.csv", 1)], "file_name string, headers long")
+    classified = bar_source.classify_lines(lines, markets, seen)
+    want = {}
+    for f, lines_ in texts.items():
+        n = 7 if f == "history/F1.csv" else 0
+        for i, line in enumerate(lines_):
+            n += str(line).removesuffix("\r").split(",")[0].lower() == "date"
+            want[f, i + 1] = n
+    assert {(r.file_name, r.line_no): r.download for r in classified.collect()} == want
+    plan = classified._jdf.queryExecution().executedPlan().toString()
+    assert ("Exchange hashpartitioning" in plan) == (entries == 0)
+
+
+def test_repeats_are_found_across_blocks(spark, monkeypatch):
+    monkeypatch.setattr(bar_source, "REPEAT_BLOCK", 3)
+    rng = np.random.default_rng(4)
+    texts = [str(rng.choice(["Date", "a", "b"])) for _ in range(200)]
+    lines = spark.createDataFrame([("f", i + 1, t) for i, t in enumerate(texts)], "file_name string, line_no long, line string")
+    markets = spark.createDataFrame([(1, "X")], "market_id long, dataset_code string")
+    got = bar_source.repeated_lines(bar_source.typed_lines(bar_source.classify_lines(lines, markets))).collect()
+    assert sorted(r.line_no for r in got) == [i + 1 for i in range(1, 200) if texts[i] == texts[i - 1] != "Date"]
+
+
 def test_dates_and_numbers_are_parsed_leniently(spark):
     # Made-up export rows: padded, unpadded, impossible, day-first, ISO and empty days.
     rows = [
