@@ -1,16 +1,21 @@
 """Hold-out accuracy of price predictions, per series and model.
 
 All metrics of a group come from one aggregation, so the partial aggregates
-are combined map-side and only one row per group is shuffled.
+are combined map-side and only one row per group is shuffled.  Intervals of a
+difference in error come from resampling each series' test days.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..config import SPLIT_SEED
+
 METRIC_NAMES = ["closeness", "mse", "rmse", "r2", "mae"]
 
 
@@ -65,3 +70,42 @@ def metric_lines(metrics: DataFrame, by: Sequence[str] = ("market_id", "model"))
         text = F.concat(_fixed(v, 2), F.lit("%")) if m == "closeness" else _fixed(v, 6)
         lines.append(F.struct(F.lit(m).alias("metric"), F.concat(F.lit(f"{m}: "), F.coalesce(text, F.lit("null"))).alias("text")))
     return metrics.select(*by, F.explode(F.array(*lines)).alias("l")).select(*by, "l.metric", "l.text")
+
+
+RESAMPLES = 4000
+INTERVAL = "market_id bigint, n bigint, diff double, low double, high double, better string"
+
+
+def _difference_interval(a: str, b: str, resamples: int, seed: int):
+    """The interval of one market, which has one row for each test day."""
+
+    def run(days: pd.DataFrame) -> pd.DataFrame:
+        days = days.sort_values("dt")
+        market, n = int(days["market_id"].iloc[0]), len(days)
+        squares = days[[a, b]].to_numpy(float)
+        rng = np.random.default_rng([seed, market % 2**63])
+        rmse = lambda sums: np.sqrt(sums / n)
+        diff = float(np.subtract(*rmse(squares.sum(axis=0))))
+        drawn = []
+        for at in range(0, resamples, 500):
+            times = rng.multinomial(n, np.full(n, 1 / n), size=min(500, resamples - at))
+            drawn.append(rmse(times @ squares))
+        low, high = np.percentile(np.subtract(*np.concatenate(drawn).T), [2.5, 97.5]) if n > 1 else (diff, diff)
+        better = a if high < 0 else b if low > 0 else None
+        rows = [(market, n, *(None if np.isnan(x) else float(x) for x in (diff, low, high)), better)]
+        return pd.DataFrame(rows, columns=["market_id", "n", "diff", "low", "high", "better"])
+
+    return run
+
+
+def error_difference_interval(scored: DataFrame, a: str, b: str, resamples: int = RESAMPLES, seed: int = SPLIT_SEED) -> DataFrame:
+    """Per market, how much larger the root mean squared error of model ``a`` is than that of ``b``,
+    and the range that holds 95 % of that difference over random resamples of the test days.
+
+    A day's two predictions are drawn together.  A market has one row per day and model, so its days fit one
+    task, where they are put in order before drawing: equal rows give equal results.  Without a prediction of both
+    models the difference is null.
+    """
+    error = lambda m: F.max(F.when(F.col("model") == m, F.pow(F.col("label") - F.col("prediction"), 2))).alias(m)
+    days = scored.groupBy("market_id", "dt").agg(error(a), error(b))
+    return days.groupBy("market_id").applyInPandas(_difference_interval(a, b, resamples, seed), INTERVAL)

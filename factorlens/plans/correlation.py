@@ -10,6 +10,7 @@ from ..operators import correlation as corr
 from ..operators.impute import apply_fill, fit_surrogates
 from ..operators.correlation import is_present
 from ..operators.models import examples, with_split
+from ..operators.selection import distinct_order, strongest_pairs
 from ..session import job_dir
 from ..sources import bars as bar_source
 from ..sources.sinks import store
@@ -65,15 +66,44 @@ def rank_factors(spark: SparkSession, root: str, k: int | None = None) -> DataFr
     return ranked_factors(result, k)
 
 
-def select_features_by_correlation(spark: SparkSession, root: str, min_abs_rho: float = 0.5) -> DataFrame:
-    """Candidate factors whose rho with the close on training days is at least ``min_abs_rho``."""
+def training_panel(spark: SparkSession, root: str) -> DataFrame:
+    """The filled panel's rows of the days that the split marks for training."""
     filled = common.filled_panel(spark, root)
     train_days = with_split(examples(filled).select("market_id", "dt")).where("is_train").select("market_id", "dt")
-    rows = filled.join(train_days, ["market_id", "dt"])
-    result = corr.factor_correlations(common.long_form(rows, FEATURE_CANDIDATES))
+    return filled.join(train_days, ["market_id", "dt"])
+
+
+def select_features_by_correlation(spark: SparkSession, root: str, min_abs_rho: float = 0.5) -> DataFrame:
+    """Candidate factors whose rho with the close on training days is at least ``min_abs_rho``."""
+    result = corr.factor_correlations(common.long_form(training_panel(spark, root), FEATURE_CANDIDATES))
     return result.where(F.abs("rho") >= F.lit(min_abs_rho)).select("market_id", "factor", "rho", "n")
 
 
+def distinct_factor_order(spark: SparkSession, root: str) -> DataFrame:
+    """Each market's candidate factors in the order in which they add most to those before them,
+    judged by rank correlations on training days."""
+    return distinct_order(training_panel(spark, root), "close", FEATURE_CANDIDATES)
+
+
+def daily_changes(series: DataFrame, by: list[str], value: str, out: str) -> DataFrame:
+    """``value`` over that of the calendar day before, minus 1, where both are present and the earlier is above 0."""
+    by_day = Window.partitionBy(*by).orderBy("dt")
+    before = F.when(F.date_add(F.lag("dt").over(by_day), 1) == F.col("dt"), F.lag(value).over(by_day))
+    change = F.when((before > 0) & ~F.isnan(before), F.round(F.col(value) / before - 1, 9))
+    return series.withColumn(out, change).where(is_present(out)).select(*by, "dt", out)
+
+
+def outside_chain_screen(spark: SparkSession, root: str, k: int = 5, min_days: int = 90) -> DataFrame:
+    """Per market, the ``k`` chain series (of all chains but its asset's own) whose daily changes move
+    most with those of its close."""
+    closes = daily_changes(common.bars(spark, root), ["market_id"], "close", "change")
+    assets = common.table(spark, root, "assets").select(F.col("asset_id").alias("base_asset_id"), F.col("chain").alias("own_chain"))
+    own = common.table(spark, root, "markets").join(assets, "base_asset_id", "left").select("market_id", "own_chain")
+    activity = common.chain(spark, root).unpivot(["chain", "dt"], ["alt_txns", "alt_price"], "factor", "value")
+    others = daily_changes(activity, ["chain", "factor"], "value", "other")
+    return strongest_pairs(closes.join(own, "market_id"), others, k, min_days)
+
+
 def rolling_factor_correlation(spark: SparkSession, root: str, window_days: int = 90) -> DataFrame:
     """Each factor's rho with the close over trailing ``window_days`` windows per market."""
     factors = [f for f in CORRELATION_FACTORS if f != "close"]

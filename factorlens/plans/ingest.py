@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.ordering import latest_rows
-from ..operators.quality import bar_quality, calendar_gaps
+from ..operators.quality import bar_quality, calendar_gaps, sudden_changes
 from ..session import job_dir
 from ..sources import bars as bar_source
 from ..sources import feeds
@@ -78,6 +78,22 @@ def feed_quality_report(spark: SparkSession, root: str, out_dir: str | None = No
     return store(spark, report, f"{out}/report")
 
 
+def feed_anomalies(spark: SparkSession, root: str, window: int = 30, max_mads: float = 6.0) -> DataFrame:
+    """Days on which a market's close or volume, an asset's search interest or a chain's
+    activity or price jumps far outside its own last ``window`` changes."""
+    feeds_by_key = [
+        (common.bars(spark, root), "market_id", "dt", ["close", "base_volume"]),
+        (common.interest(spark, root), "asset_id", "week_start", ["interest"]),
+        (common.chain(spark, root), "chain", "dt", ["alt_txns", "alt_price"]),
+    ]
+    series = None
+    for feed, key, day, factors in feeds_by_key:
+        named = feed.select(F.col(key).cast("string").alias("series"), F.col(day).alias("dt"), *factors)
+        long = named.unpivot(["series", "dt"], factors, "factor", "value")
+        series = long if series is None else series.unionByName(long)
+    return sudden_changes(series, window, max_mads)
+
+
 def market_directory(spark: SparkSession, root: str) -> DataFrame:
     """Every market with its asset, normalized pair and bar coverage."""
     markets = common.table(spark, root, "markets")

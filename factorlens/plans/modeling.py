@@ -108,6 +108,12 @@ def score_holdout(spark: SparkSession, root: str, out_dir: str | None = None) ->
     return parts[0].unionByName(parts[1]).select("model", "market_id", "dt", "label", "prediction")
 
 
+def model_error_interval(spark: SparkSession, root: str) -> DataFrame:
+    """Per market, whether the forest's hold-out error differs from that of the boosted trees by more than chance."""
+    scored = store(spark, score_holdout(spark, root), f"{job_dir(spark, 'model_error_interval')}/scored")
+    return metrics.error_difference_interval(scored, "forest", "boosted")
+
+
 def model_feature_importance(spark: SparkSession, root: str) -> DataFrame:
     """Per market, model and feature: how much the fitted forest and boosted trees
     rely on the feature, to set beside the factors' rank correlations."""

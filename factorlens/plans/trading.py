@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..config import LATE_AFTER_SECONDS
 from ..functions.dates import utc_day
 from ..operators.correlation import complete_groups, rank_correlation
+from ..operators.quality import repaired_bars
 from ..operators.rollup import daily_bars, interval_bars
 from ..session import job_dir
 from ..sources.sinks import store
@@ -48,10 +49,10 @@ def late_trade_report(spark: SparkSession, root: str) -> DataFrame:
     """Per market: messages, trades, exact copies, redeliveries, late trades and the
     largest delay.
 
-    Copies are first counted per distinct row, then per trade, then per market.
-    Trades are dealt out by trade once, which serves the first two aggregations.
+    Copies are first counted per distinct row, then per trade, then per market, so a
+    message that is delivered many times is counted where it is read.
     """
-    trades = common.table(spark, root, "trades").repartition("market_id", "trade_id")
+    trades = common.table(spark, root, "trades")
     distinct_rows = trades.groupBy(*TRADE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     per_trade = distinct_rows.groupBy("market_id", "trade_id").agg(
         F.sum("copies").alias("messages"),
@@ -114,3 +115,13 @@ def order_flow_correlation(spark: SparkSession, root: str) -> DataFrame:
     keys = ["market_id", "lead"]
     rho = rank_correlation(flow.join(changes, ["market_id", "dt"]), "imbalance", "change", keys)
     return complete_groups(common.table(spark, root, "markets").select("market_id", leads), rho, keys).select(*keys, "rho", "n")
+
+
+def bar_history_repair(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """The bar history with missing and contradictory days rebuilt from the market's trades.
+
+    Writes the repaired table; the landed one stays as it is.
+    """
+    out = out_dir or job_dir(spark, "bar_history_repair")
+    repaired = repaired_bars(common.bars(spark, root), daily_bars(clean_trades(spark, root)))
+    return store(spark, repaired, f"{out}/repaired", ["market_id"])

@@ -40,18 +40,17 @@ def market_files(markets: DataFrame) -> DataFrame:
     return markets.select("market_id", file_name_of(F.col("dataset_code")).alias("file_name"))
 
 
-def file_index(bar_lines: DataFrame, markets: DataFrame, header_offsets: DataFrame | None = None) -> DataFrame:
-    """Per file: its market, the sorted line numbers of its headers, and the headers ``before`` them.
+def file_index(bar_lines: DataFrame, markets: DataFrame, earlier_headers: DataFrame | None = None) -> DataFrame:
+    """Per file: its market and the sorted line numbers of its headers.
 
     Headers are few, so they are filtered where they are read and only their positions are shuffled.
     """
-    header = F.lower(F.substring_index(strip_one_cr(F.col("line")), ",", 1)) == F.lit("date")
-    found = bar_lines.where(header).groupBy("file_name").agg(F.array_sort(F.collect_set("line_no")).alias("headers"))
-    index = market_files(markets).join(found, "file_name", "full")
-    if header_offsets is None:
-        return index.withColumn("before", F.lit(0).cast("long"))
-    earlier = header_offsets.select("file_name", F.col("headers").alias("before"))
-    return index.join(earlier, "file_name", "full").withColumn("before", F.coalesce("before", F.lit(0).cast("long")))
+    is_header = F.lower(F.substring_index(strip_one_cr(F.col("line")), ",", 1)) == F.lit("date")
+    headers = bar_lines.where(is_header).select("file_name", "line_no")
+    if earlier_headers is not None:
+        headers = headers.unionByName(earlier_headers.select("file_name", "line_no"))
+    found = headers.groupBy("file_name").agg(F.array_sort(F.collect_set("line_no")).alias("headers"))
+    return market_files(markets).join(found, "file_name", "full")
 
 
 def positions_up_to(positions: str, value: str, longest: int) -> Column:
@@ -70,19 +69,18 @@ def positions_up_to(positions: str, value: str, longest: int) -> Column:
     )
 
 
-def classify_lines(bar_lines: DataFrame, markets: DataFrame, header_offsets: DataFrame | None = None) -> DataFrame:
+def classify_lines(bar_lines: DataFrame, markets: DataFrame, earlier_headers: DataFrame | None = None) -> DataFrame:
     """Every landed line with its market, fields, kind and download number.
 
     Columns: file_name, line_no, line, market_id, n_fields, fields, is_header,
     reason (null for headers and valid lines), download (0 before the first
-    header), dt and the seven raw numbers.  ``header_offsets`` (file_name,
-    headers) gives the headers of a file already seen in earlier batches, when
-    lines arrive in batches.
+    header), dt and the seven raw numbers.  When lines arrive in batches,
+    ``earlier_headers`` (file_name, line_no) gives the headers seen in earlier ones.
 
     A line's download is found by bisecting the header positions of its file.
     These are sent to every task, so the lines themselves are never shuffled.
     """
-    index = checkpoint(file_index(bar_lines, markets, header_offsets))
+    index = checkpoint(file_index(bar_lines, markets, earlier_headers))
     positions = F.coalesce(F.size("headers"), F.lit(0))
     size = index.agg((F.count("*") + F.sum(positions)).alias("entries"), F.max(positions).alias("longest")).first()
     if (size.entries or 0) <= BROADCAST_ENTRIES:
@@ -94,7 +92,7 @@ def classify_lines(bar_lines: DataFrame, markets: DataFrame, header_offsets: Dat
         .withColumn("fields", comma_fields(text))
         .withColumn("n_fields", F.size("fields"))
         .withColumn("is_header", F.lower(field(F.col("fields"), 0)) == F.lit("date"))
-        .withColumn("download", F.coalesce("before", F.lit(0)) + positions_up_to("headers", "line_no", size.longest or 0))
+        .withColumn("download", F.coalesce(positions_up_to("headers", "line_no", size.longest or 0), F.lit(0)))
     )
     day = iso_day(field(F.col("fields"), 0))
     numbers_ok = F.lit(True)

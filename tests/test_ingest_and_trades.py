@@ -80,7 +80,8 @@ def test_downloads_of_many_headers_are_counted_without_shuffling_lines(spark, mo
     rows = [(f, i + 1, str(line)) for f, lines in texts.items() for i, line in enumerate(lines)]
     lines = spark.createDataFrame(rows, "file_name string, line_no long, line string").repartition(5)
     markets = spark.createDataFrame([(f, f"F{f}") for f in range(4)], "market_id long, dataset_code string")
-    seen = spark.createDataFrame([("history/F1.csv", 7), ("history/elsewhere.csv", 1)], "file_name string, headers long")
+    seen = [("history/F1.csv", -i) for i in range(7)] + [("history/elsewhere.csv", 1)]
+    seen = spark.createDataFrame(seen, "file_name string, line_no long")
     classified = bar_source.classify_lines(lines, markets, seen)
     want = {}
     for f, lines_ in texts.items():
