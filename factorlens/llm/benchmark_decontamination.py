@@ -19,10 +19,14 @@ from factorlens.llm.words import plain_words
 #: or more is replaced, one of the two masks still matches somewhere in it.
 MASKS = ((0, 2, 3, 4, 7), (0, 1, 3, 6, 7))
 SPAN = 8
-#: Words compared around a hit, and the share of them that must agree.
-WINDOW = 20
-LEAST_SHARE = 0.8
-#: Benchmark seeds broadcast at once, at about 250 bytes each.
+#: From so many words on, a passage may differ in a fifth of them.
+TOLERANT = 14
+#: Words compared on either side of a hit.  A passage of twice TOLERANT words or more has a half that
+#: differs no more than the whole, so nothing longer has to fit.
+REACH = 2 * TOLERANT - SPAN
+#: What a replaced word costs if an equal one gains 1: passages of four equal words to one replaced break even.
+REPLACED = -4
+#: Benchmark seeds broadcast at once, at about 400 bytes each.
 BLOCK_SEEDS = 200_000
 
 
@@ -43,12 +47,38 @@ def benchmark_seeds(benchmark: DataFrame, item: str = "item_id", text: str = "te
     """Every seed of every item, with the item's words around it and the seed's place among them."""
     items = benchmark.select(F.col(item).alias("_item"), plain_words(F.col(text)).alias("_item_words"))
     seeds = _windows(items, "_item_words")
-    begin = F.greatest(
-        F.lit(0), F.least(F.col("_at") - (WINDOW - SPAN) // 2, F.size("_item_words") - WINDOW)
+    begin = F.greatest(F.lit(0), F.col("_at") - REACH)
+    around = F.slice("_item_words", begin + 1, F.col("_at") - begin + SPAN + REACH)
+    return seeds.select("_item", "_seed", (F.col("_at") - begin).alias("_inset"), around.alias("_around")).distinct()
+
+
+def _most_equal_words(scores: Column) -> Column:
+    """Equal words of the best passage among neighbouring words, or null if there is none.
+
+    A passage has at least 8 words, all equal, or at least 14 that are worth 0 or more together.
+    """
+    total = F.aggregate(scores, F.array(F.lit(0)), lambda sums, x: F.concat(sums, F.array(F.element_at(sums, -1) + x)))
+
+    def judge(begin: Column, end: Column, sums: Column) -> Column:
+        length, worth = end - begin, F.get(sums, end) - F.get(sums, begin)
+        good = (worth == length) | ((length >= TOLERANT) & (worth >= 0))
+        return F.when(good, (worth - REPLACED * length) / (1 - REPLACED))
+
+    # The sums are passed on in an array of one, so that they are worked out once.
+    best = F.transform(
+        F.array(total),
+        lambda sums: F.array_max(
+            F.flatten(
+                F.transform(
+                    F.sequence(F.lit(0), F.size(sums) - 1 - SPAN),
+                    lambda begin: F.transform(
+                        F.sequence(begin + SPAN, F.size(sums) - 1), lambda end: judge(begin, end, sums)
+                    ),
+                )
+            )
+        ),
     )
-    return seeds.select(
-        "_item", "_seed", (F.col("_at") - begin).alias("_inset"), F.slice("_item_words", begin + 1, WINDOW).alias("_around")
-    ).distinct()
+    return F.get(best, 0).cast("int")
 
 
 def find_leaks(
@@ -60,11 +90,15 @@ def find_leaks(
     item_text: str = "text",
     block_seeds: int = BLOCK_SEEDS,
 ) -> DataFrame:
-    """Pairs of ``key`` and ``item`` that share a passage, with the ``overlap`` of the best window.
+    """Pairs of ``key`` and ``item`` that share a passage, with its number of ``equal_words``.
+
+    A passage is a run of an item's words that a document has in the same places: 8 words or more word for
+    word, or 14 or more of which up to a fifth are replaced.  It can lie anywhere in an item of any length.
+    ``equal_words`` looks at most 20 words to either side of where a passage was found.  Each place in a
+    document counts for the item that it has most words of, the smallest of several, so a sentence that all items share doesn't
+    pair a document with each of them.
 
-    The overlap is the share of an item's words, up to 20 around a hit, that the document has
-    in the same places; pairs below 0.8 are left out.  Case, punctuation and white space
-    do not count.  Null texts and texts of fewer than eight words match nothing.  Rows that
+    Case, punctuation and white space do not count.  Null texts and texts of fewer than eight words match nothing.  Rows that
     repeat a key or an item count together; other columns are ignored.
 
     The benchmark is searched in blocks of bounded size, each broadcast to all documents.
@@ -76,18 +110,25 @@ def find_leaks(
     windows = _windows(
         docs.select(F.col(key).alias("_key"), plain_words(F.col(text)).alias("_words")), "_words"
     )
-    agree = F.size(
-        F.filter(
-            F.sequence(F.lit(0), F.size("_around") - 1),
-            lambda i: F.get("_words", F.col("_at") - F.col("_inset") + i) == F.get("_around", i),
-        )
+    scores = F.transform(
+        F.sequence(F.lit(0), F.size("_around") - 1),
+        lambda i: F.when(
+            # Places before the document's first word have no word.
+            (F.col("_at") - F.col("_inset") + i >= 0)
+            & (F.get("_words", F.col("_at") - F.col("_inset") + i) == F.get("_around", i)),
+            1,
+        ).otherwise(REPLACED),
     )
     found = [
         windows.join(F.broadcast(seeds.where(F.pmod(F.col("_seed"), F.lit(blocks)) == block)), "_seed")
-        .select("_key", "_item", (agree / F.size("_around")).alias("overlap"))
+        .select("_key", "_at", "_item", _most_equal_words(scores).alias("equal_words"))
         for block in range(blocks)
     ]
-    # The share is tested after the aggregation.  Tested before, it would become a condition of the
+    # The words are tested after the aggregation.  Tested before, they would become a condition of the
     # join, take that out of generated code, and copy a document's words for each of its windows.
-    pairs = reduce(DataFrame.unionAll, found).groupBy("_key", "_item").agg(F.max("overlap").alias("overlap"))
-    return pairs.where(F.col("overlap") >= LEAST_SHARE).withColumnsRenamed({"_key": key, "_item": item})
+    hits = reduce(DataFrame.unionAll, found).groupBy("_key", "_at", "_item").agg(F.max("equal_words").alias("equal_words"))
+    places = hits.where("equal_words IS NOT NULL").groupBy("_key", "_at").agg(
+        F.min(F.struct((-F.col("equal_words")).alias("less"), "_item")).alias("best")
+    )
+    pairs = places.groupBy("_key", "best._item").agg((-F.min("best.less")).alias("equal_words"))
+    return pairs.withColumnsRenamed({"_key": key, "_item": item})

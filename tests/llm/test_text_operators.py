@@ -99,10 +99,54 @@ def test_leaks_with_replaced_words_are_found(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, i) for i, _ in items}
 
 
+def shares_passage(text: list[str], item: list[str]) -> bool:
+    """Whether 8 words in a row are equal at some alignment, or 14 or more with up to a fifth replaced."""
+    for shift in range(-len(item), len(text)):
+        same = [0 <= shift + i < len(text) and text[shift + i] == word for i, word in enumerate(item)]
+        for a in range(len(item)):
+            for b in range(a + 8, len(item) + 1):
+                equal = sum(same[a:b])
+                if equal == b - a or (b - a >= 14 and 5 * equal >= 4 * (b - a)):
+                    return True
+    return False
+
+
+def test_leaks_equal_all_alignments(spark):
+    rng = random.Random(8)
+    items = {i: prose(200 + i, n) for i, n in enumerate((8, 14, 25, 40, 60))}
+    docs, planted = {}, 0
+    for i, words in items.items():
+        for length in (7, 8, 13, 14, 15, 20, 30):
+            for replaced in (0, 1, length // 5, length // 5 + 1):
+                at = rng.randrange(max(1, len(words) - length + 1))
+                part = words[at : at + length]
+                for j in rng.sample(range(len(part)), min(replaced, len(part))):
+                    part[j] = f"new{j}"
+                docs[len(docs)] = prose(1000 + len(docs), rng.randrange(12)) + part + prose(3000 + len(docs), rng.randrange(12))
+    want = {(d, i) for d, text in docs.items() for i, item in items.items() if shares_passage(text, item)}
+    found = benchmark_decontamination.find_leaks(
+        spark.createDataFrame([(d, " ".join(w)) for d, w in docs.items()], DOCS),
+        spark.createDataFrame([(i, " ".join(w)) for i, w in items.items()], "item_id long, text string"),
+    ).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == want and len(want) > 50
+    assert all(r.equal_words >= 8 for r in found)
+
+
+def test_a_sentence_in_all_items_gives_one_pair_for_each_document(spark):
+    shared = sentence(1, 12)
+    items = [(i, f"{sentence(50 + i, 20)} {shared} {sentence(90 + i, 20)}") for i in range(30)]
+    docs = [(i, f"{sentence(300 + i, 30)} {shared}") for i in range(20)]
+    found = benchmark_decontamination.find_leaks(
+        spark.createDataFrame(docs, DOCS), spark.createDataFrame(items, "item_id long, text string")
+    )
+    pairs = found.groupBy("doc_id").count().collect()
+    assert len(pairs) == 20 and max(r["count"] for r in pairs) <= 5
+
+
 def test_masks_meet_every_passage_with_a_fifth_of_its_words_replaced():
     from itertools import combinations
 
-    for words, replaced in ((14, 2), (20, 4)):
+    for words, replaced in ((14, 2), (15, 3), (20, 4), (25, 5)):
         laid = [{o + s for o in mask} for mask in benchmark_decontamination.MASKS for s in range(words - max(mask))]
         assert all(any(not seed & set(bad) for seed in laid) for bad in combinations(range(words), replaced))
 
