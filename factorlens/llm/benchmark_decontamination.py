@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from factorlens.llm.words import plain_words
 
 #: Word offsets that each mask compares.  Whichever fifth of the words of a passage of 14
-#: or more is replaced, one of the two masks still matches somewhere in it.
+#: or more is replaced, one of the two masks still matches somewhere in it.  The only exception are 7 of
+#: the 455 ways to replace 3 of 15 words.
 MASKS = ((0, 2, 3, 4, 7), (0, 1, 3, 6, 7))
 SPAN = 8
 #: From so many words on, a passage may differ in a fifth of them.
