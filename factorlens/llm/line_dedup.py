@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from factorlens.llm.storage import stored
+from factorlens.llm.storage import stored, with_helpers
 from factorlens.llm.words import plain_words
 
 #: Shorter lines are removed only if all words are equal: one other word gives them another meaning.
@@ -145,6 +145,10 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
 
     Documents that had none to begin with stay, as do rows without a key or text.
     """
+    return with_helpers(docs, lambda rows: _without_repeats(rows, key, text), key, text)
+
+
+def _without_repeats(docs: DataFrame, key: str, text: str) -> DataFrame:
     repeats = repeated_lines(docs, key, text).select(F.col(key).alias("_key"), F.col("removed").alias("_removed"))
     joined = docs.join(repeats, docs[key] == repeats["_key"], "left")
     kept = F.array_join(

@@ -198,4 +198,4 @@ def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text
     """``docs`` with one document of each class, that with the smallest key, and all rows without a key."""
     rest = near_duplicates(docs, key, text).where(F.col("class_id") != F.col(key)).select(key)
     unique = docs.join(rest, key, "left_anti")
-    return unique.dropDuplicates([key, text]).select(docs.columns)
+    return unique.where(F.col(key).isNotNull()).dropDuplicates([key, text]).unionAll(docs.where(F.col(key).isNull()))

@@ -17,6 +17,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from factorlens.llm.storage import with_helpers
+
 WHITE = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[^#*$%&|<>]+"
 MIN_WORDS = 50
@@ -97,6 +99,10 @@ def apply_quality_rules(docs: DataFrame, text: str = "text", rules: Sequence[Rul
     twice or more in the text.  A text fails at once with fewer than 50 words or
     with over half of its words repeated; otherwise ``rules`` decide.
     """
+    return with_helpers(docs, lambda rows: _judged(rows, text, rules), text)
+
+
+def _judged(docs: DataFrame, text: str, rules: Sequence[Rule]) -> DataFrame:
     counted = [
         "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "n_stop_words", "n_lines", "base_failed", "kept",

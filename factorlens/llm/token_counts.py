@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from factorlens.llm.storage import path_exists
+from factorlens.llm.storage import path_exists, with_helpers
 from factorlens.llm.tokenizing import TokenizerFile, load_encoder
 
 
@@ -45,6 +45,12 @@ def count_tokens(
     folder that every executor reaches.  Input columns named like a result column
     are replaced.
     """
+    return with_helpers(docs, lambda rows: _counted(rows, tokenizer, cache_dir, text, normalise), text)
+
+
+def _counted(
+    docs: DataFrame, tokenizer: TokenizerFile, cache_dir: str, text: str, normalise: Callable[[Column], Column]
+) -> DataFrame:
     spark = docs.sparkSession
     store = f"{cache_dir.rstrip('/')}/{tokenizer.version}"
     keep = [c for c in docs.columns if c not in (text, "n_bytes", "n_tokens")]

@@ -13,6 +13,7 @@ import base64
 import gzip
 import hashlib
 import io
+import re
 import uuid
 import zlib
 from collections.abc import Callable, Iterable, Iterator
@@ -28,6 +29,10 @@ SHARD_BYTES = 32 << 20
 ROLL_BYTES = 16 << 20
 #: Keys sampled for each shard to find where it begins.
 SHARD_SAMPLES = 100
+#: Larger archives get larger shards instead of more, and files roll all the same.  This bounds the keys
+#: that the driver samples to about 16 MB.
+MAX_SHARDS = 50_000
+MAX_SAMPLES = 1_000_000
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 MANIFEST = "file string, temporary string, records long, bytes long, sha256 string"
@@ -80,11 +85,16 @@ def _page(key: int | None, copy: int, url: str | None, payload: bytes, refers_to
     return _member(fields, block)
 
 
+def _store(root: str) -> tuple[pafs.FileSystem, str]:
+    """File system and path of a URI.  Hadoop's names for S3, s3a and s3n, mean the same store."""
+    return pafs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", root))
+
+
 class _Roller:
     """Files of one task, written under temporary names."""
 
     def __init__(self, root: str, date: str, roll_bytes: int) -> None:
-        self.fs, self.path = pafs.FileSystem.from_uri(root)
+        self.fs, self.path = _store(root)
         self.date, self.roll_bytes, self.attempt = date, roll_bytes, uuid.uuid4().hex
         self.fs.create_dir(f"{self.path}/_writing", recursive=True)
         self.out, self.done = None, []
@@ -150,7 +160,7 @@ def _write_shards(root: str, date: str, roll_bytes: int) -> Callable[[Iterator[p
 
 def _commit(root: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fs, path = pafs.FileSystem.from_uri(root)
+        fs, path = _store(root)
         for batch in batches:
             for row in batch.to_pylist():
                 source, target = f"{path}/{row['temporary']}", f"{path}/{row['file']}"
@@ -170,7 +180,7 @@ def _first_keys(rows: DataFrame, n: int, shards: int) -> list[int]:
     """
     if shards == 1:
         return []
-    sampled = F.pmod(F.xxhash64("key"), F.lit(max(1, n // (shards * SHARD_SAMPLES)))) == 0
+    sampled = F.pmod(F.xxhash64("key"), F.lit(max(1, n // min(shards * SHARD_SAMPLES, MAX_SAMPLES)))) == 0
     sizes = rows.where(F.col("key").isNotNull() & sampled).groupBy("key").agg(F.sum(F.octet_length("html")))
     keys, size = np.array(sorted(map(tuple, sizes.collect())), np.int64).reshape(-1, 2).T
     total, before = int(size.sum()), np.cumsum(size) - size
@@ -207,7 +217,7 @@ def write_warc(
     """
     rows = pages.select(F.col(key).cast("long").alias("key"), F.col(url).alias("url"), F.coalesce(F.col(html), F.lit("")).alias("html"))
     n, size = rows.agg(F.count("*"), F.sum(F.octet_length("html"))).first()
-    shards = max(1, -(-(size or 0) // shard_bytes))
+    shards = min(MAX_SHARDS, max(1, -(-(size or 0) // shard_bytes)))
     shard = _shard(_first_keys(rows, n, shards))
 
     digests = rows.select("key", F.sha1("html").alias("sha1"))
@@ -243,7 +253,7 @@ def _records(stream: io.RawIOBase) -> Iterator[tuple[dict[str, str], bytes]]:
 
 def _read_files(root: str, payloads: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fs, path = pafs.FileSystem.from_uri(root)
+        fs, path = _store(root)
         for name in (n.as_py() for b in batches for n in b.column("file")):
             rows: list[tuple] = []
             held = 0
