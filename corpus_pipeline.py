@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from factorlens.llm import benchmark_decontamination, line_dedup, ngram_jaccard, quality_rules, sequence_packing
 from factorlens.llm.queries import TOKENIZER
-from factorlens.llm.storage import stored
+from factorlens.llm.storage import stored, with_helpers
 from factorlens.llm.tokenizing import read_tokenizer
 from factorlens.session import read_table
 
@@ -36,10 +36,15 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str)
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that hold no passage of the benchmark."""
-    # Documents are told apart by their text, since an id can be null.
-    known = docs.withColumn("_digest", F.md5("text"))
-    leaks = benchmark_decontamination.find_leaks(known, read_table(spark, root, "benchmark"), key="_digest")
-    return known.join(leaks.select("_digest").distinct(), "_digest", "left_anti").select(docs.columns)
+    benchmark = read_table(spark, root, "benchmark")
+
+    def clean(rows: DataFrame) -> DataFrame:
+        # Documents are told apart by their text, since an id can be null.
+        known = rows.withColumn("_digest", F.md5("text"))
+        leaks = benchmark_decontamination.find_leaks(known, benchmark, key="_digest")
+        return known.join(leaks.select("_digest").distinct(), "_digest", "left_anti").select(rows.columns)
+
+    return with_helpers(docs, clean)
 
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
