@@ -78,7 +78,7 @@ def _deletions(lines: DataFrame) -> DataFrame:
     placed = lines.select(
         "line", "place", first.alias("first"), last.alias("last"),
         F.posexplode(F.concat("words", F.array(F.lit(None).cast("string")))).alias("at", "word"),
-    )
+    )
     # A text's hash combines the hashes of its words at their places.  Running combinations give
     # the hash without any one word, after which later words stand one place lower.
     hashed = lambda at: F.when(F.col("word").isNull(), F.lit(0).cast("long")).otherwise(F.xxhash64("word", at))
@@ -90,7 +90,7 @@ def _deletions(lines: DataFrame) -> DataFrame:
         "line", "place", "at", "first", "last", "here",
         F.bit_xor("here").over(so_far).alias("head"), F.bit_xor("lower").over(so_far).alias("lower_head"),
         F.bit_xor("here").over(whole).alias("all"), F.bit_xor("lower").over(whole).alias("lower_all"),
-    ).where("at BETWEEN first AND last")
+    ).where("at BETWEEN first AND last")
     left = F.xxhash64("at", xor("head", "here", "lower_head", "lower_all"))
     return combined.select("line", "place", F.explode(F.array(left, F.xxhash64("at", "all"))).alias("hash")).distinct()
 
@@ -124,19 +124,19 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         .select("said", F.explode("wanted").alias("w"))
         .select("w.*", plain_words(F.get("said", F.col("w.line_no"))).alias("words"))
         .where(F.xxhash64("words") == F.col("line"))
-    )
+    )
     deletions = _deletions(stored(found.drop("line_no"), "near-lines"))
     earliest = deletions.groupBy("hash").agg(F.min("place").alias("first"), F.max("place").alias("last"))
     edited = (
         deletions.join(earliest.where("first < last").drop("last"), "hash")
         .where("first < place").select("line", F.lit(True).alias("edited")).distinct()
-    )
+    )
 
     judged = distinct.drop("halves").join(edited, "line", "left").where("n > 1 OR edited")
     removed = (
         lines.select("key", "line_no", "line", F.col("place").alias("own"))
         .join(judged, "line").where("edited OR own > place")
-    )
+    )
     return removed.groupBy("key").agg(F.sort_array(F.collect_set("line_no")).alias("removed")).withColumnRenamed("key", key)
 
 

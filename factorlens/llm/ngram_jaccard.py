@@ -172,13 +172,13 @@ def near_duplicates(
     ).select(
         "key", "side", (F.col("side") == F.col("other")).alias("within"),
         F.xxhash64("group", F.least("side", "other"), F.greatest("side", "other")).alias("block"),
-    )
+    )
     compared = stored(
         rows.join(dealt.hint("merge"), "key")  # candidates grow with the corpus, so they are never broadcast
         .repartition("block").sortWithinPartitions("block")
         .mapInArrow(_compare(threshold), "a long, b long, links long"),
         "links",
-    )
+    )
     classes = connected_components(compared.select("a", "b"))
     linked = compared.groupBy(F.col("a").alias("text")).agg(F.sum("links").alias("n_links"))
     classed = linked.join(classes.select(F.col("node").alias("text"), "component"), "text")
@@ -191,7 +191,7 @@ def near_duplicates(
             F.coalesce("component", "text", "key").alias("class_id"),
             F.coalesce("n_links", F.lit(0)).alias("n_links"),
         )
-    )
+    )
 
 
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

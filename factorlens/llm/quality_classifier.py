@@ -99,7 +99,7 @@ def fit_attention(texts: list[str], labels: np.ndarray, steps: int = 300, width:
     model = AttentionModel(
         mean, scale, draw(N_FEATURES, width), np.zeros(width, np.float32), draw(width, 16), draw(width, 16), draw(16),
         draw(width), np.zeros(1, np.float32),
-    )
+    )
     positive = max(1, labels.sum())
     balance = np.where(labels == 1, len(labels) / 2 / positive, len(labels) / 2 / max(1, len(labels) - positive))
     first, second = [[np.zeros_like(p) for p in model[2:]] for _ in range(2)]
@@ -116,7 +116,7 @@ def fit_attention(texts: list[str], labels: np.ndarray, steps: int = 300, width:
         slopes = [
             x.T @ to_input, to_input.sum(axis=0), coded.T @ to_content, coded.T @ to_gate,
             (content * gate).T @ to_energy, bag.T @ error, error.sum(keepdims=True),
-        ]
+        ]
         moved = []
         for i, (value, slope) in enumerate(zip(model[2:], slopes)):
             slope = slope + 1e-4 * value
@@ -131,7 +131,7 @@ def fit_attention(texts: list[str], labels: np.ndarray, steps: int = 300, width:
 def fit_quality_model(
     docs: DataFrame, labels: DataFrame, label: str = "quality", key: str = "doc_id", text: str = "text",
     max_labelled: int = MAX_LABELLED,
-) -> AttentionModel:
+) -> AttentionModel:
     """Fit on at most ``max_labelled`` labelled documents, chosen by a hash of their key.
 
     Rows without a label or key are left out.  Without any labelled document, every text scores near 0.5.
@@ -140,7 +140,7 @@ def fit_quality_model(
         labels.where(F.col(label).isNotNull() & F.col(key).isNotNull())
         .groupBy(key).agg(F.max(label).alias("_label"))
         .orderBy(F.xxhash64(key), key).limit(max_labelled)
-    )
+    )
     sample = chosen.join(docs.select(key, F.coalesce(F.col(text), F.lit("")).alias("_text")), key)
     rows = sample.orderBy(F.xxhash64(key), key).select("_text", "_label").toPandas()
     if rows.empty:

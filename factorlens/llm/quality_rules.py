@@ -106,7 +106,7 @@ def _judged(docs: DataFrame, text: str, rules: Sequence[Rule]) -> DataFrame:
     counted = [
         "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "n_stop_words", "n_lines", "base_failed", "kept",
-    ]
+    ]
     source = docs.withColumn("_text", F.coalesce(F.col(text), F.lit(""))).drop(*(c for c in counted if c != text))
     source = source.withColumn("_trimmed", F.btrim("_text", F.lit(" \t\n\x0b\f\r")))
     words = source.withColumn(

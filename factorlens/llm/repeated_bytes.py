@@ -291,7 +291,7 @@ def _compare(rows: DataFrame, least: int, gram: int, group: int) -> tuple[DataFr
         rows.mapInArrow(_find_anchors(least, gram), "key binary, size long, anchors array<long>")
         .groupBy("key").agg(F.first("size").alias("size"), F.first("anchors").alias("anchors"), F.count("*").alias("copies")),
         "anchors",
-    )
+    )
     placed = anchors.select("key", "copies", F.explode("anchors").alias("anchor"))
     repeated = placed.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
     parts = repeated.select("anchor", F.ceil(F.col("n") / group).cast("int").alias("parts"))

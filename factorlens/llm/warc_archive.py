@@ -273,7 +273,7 @@ def _read_files(root: str, payloads: bool) -> Callable[[Iterator[pa.RecordBatch]
                             record_key(fields["WARC-Refers-To"]) if revisit else None, size, told,
                             payload if payloads and not revisit else None,
                         )
-                    )
+                    )
                     held += len(payload) * payloads + 200
                     if held > 16 << 20:
                         yield _table(rows, RECORDS)

@@ -66,13 +66,13 @@ def test_declared_furniture_and_markup_are_left_out():
 def test_odd_pages(spark):
     long = "<p>" + "word " * 400_000 + "</p>"
     rows = [(1, "http://a.example", None), (2, "", ""), (3, "nonsense", "plain text"), (3, "nonsense", "plain text"),
-            (4, "http://a.example", "<div><p>open <i>never</i> closed"), (5, "http://b.example", long), (None, None, "</p></div><p")]
+            (4, "http://a.example", "<div><p>open <i>never</i> closed"), (5, "http://b.example", long), (None, None, "</p></div><p")]
     pages = spark.createDataFrame(rows, PAGES).selectExpr("*", "'clash' AS text", "'kept' AS host", "1 AS cut", "2 AS row")
     got = extract_main_text(pages)
     assert got.columns == ["page_id", "url", "host", "cut", "row", "text", "n_chars"]
     texts = sorted((r.page_id or 0, r.text, r.n_chars, r.host) for r in got.collect())
     assert [t[:2] for t in texts if t[0] not in (0, 5)] == [
         (1, ""), (2, ""), (3, "plain text"), (3, "plain text"), (4, "open never closed")
-    ]
+    ]
     assert texts[-1][2] == 5 * 400_000 - 1 and {t[3] for t in texts} == {"kept"} and len(texts) == 7
     assert extract_main_text(spark.createDataFrame([], PAGES)).count() == 0
