@@ -185,7 +185,7 @@ def typed_lines(classified: DataFrame) -> DataFrame:
     return classified.select(
         "file_name", "line_no", "market_id", "is_header", "reason", "valid", "download", "dt", *PRICE_COLUMNS,
         F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"), F.unhex(F.md5("line")).alias("digest"),
-    )
+    )
 
 
 def repeated_lines(typed: DataFrame) -> DataFrame:
@@ -199,7 +199,7 @@ def repeated_lines(typed: DataFrame) -> DataFrame:
     dealt = typed.select(
         "file_name", "line_no", "market_id", "is_header", "digest", own.alias("own"),
         F.explode(F.array_distinct(F.array(own, block(F.col("line_no") + 1)))).alias("block"),
-    )
+    )
     w = Window.partitionBy("file_name", "block").orderBy("line_no")
     before = F.lag(F.struct("line_no", "digest")).over(w)
     return (

@@ -90,7 +90,7 @@ def test_quality_report(spark, name):
             key, len(bars), span - len(bars), conflicts.get(key, 0), rejected.get(key, 0), sum(b.vwap is None for b in bars),
             sum(b.base_volume == 0 for b in bars), sum(b.high < b.low for b in bars),
             sum(b.close > b.high or b.close < b.low for b in bars), repeated.get(key, 0),
-        ))
+        ))
     assert rows(ingest.feed_quality_report(spark, root)) == sorted(want, key=repr)
 
 
