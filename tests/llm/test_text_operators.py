@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 import re
@@ -192,6 +193,36 @@ def test_blocks_of_a_large_group_give_the_same_links(spark, monkeypatch):
     assert {r.n_links for r in whole} == {39}
 
 
+def test_prefixes_are_shortened_until_the_recall_where_few_texts_meet():
+    missed = lambda lengths: math.prod(1 - 0.8**n for n in lengths)
+    crowded = {(tree, n): 10_000 for tree in range(10) for n in range(1, 10)}
+    lengths = ngram_jaccard.prefix_lengths(crowded)
+    assert missed(lengths) <= 0.001 < missed([n + 1 for n in lengths])
+    assert min(lengths[:10]) == 10 and sum(lengths[10:]) < 26 * 8
+
+
+def test_pairs_at_the_threshold_meet_over_many_small_tasks(spark):
+    # Pairs made up with a similarity just above the threshold: 3 of 150 words differ.
+    docs = []
+    for i in range(600):
+        words = prose(9000 + i, 150)
+        docs.append((2 * i, " ".join(words)))
+        docs.append((2 * i + 1, " ".join("new" if at in (20, 70, 120) else w for at, w in enumerate(words))))
+    frame = spark.createDataFrame(docs, DOCS)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        got = ngram_jaccard.near_duplicates(frame).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert sum(r.n_links == 1 and r.class_id == r.doc_id // 2 * 2 for r in got) >= 0.995 * len(docs)
+
+
+def test_repeated_rows_are_one_text(spark):
+    docs = spark.createDataFrame([(1, sentence(1, 90))] * 3 + [(2, sentence(1, 90) + " end")] * 2, DOCS)
+    assert sorted(map(tuple, ngram_jaccard.near_duplicates(docs).collect())) == [(1, 1, 1), (2, 1, 1)]
+
+
 def test_links_count_once_if_a_block_has_an_empty_side(spark, monkeypatch):
     monkeypatch.setattr(ngram_jaccard, "BLOCK_TEXTS", 1)
     docs = [(2 * i + copy, f"{sentence(i, 80)} end{copy}") for i in range(12) for copy in (0, 1)]
