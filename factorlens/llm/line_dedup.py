@@ -1,8 +1,9 @@
 """Line dedup by hashes and a deletion-neighbourhood join.
 
 A line repeats an earlier one if both have the same words.  A line of eight words or more also
-repeats one that a replaced, added or missing word turns into it.  Dropping that word from both gives equal texts, so lines are joined on hashes of
-the texts that remain after each deletion, and the earliest line of every match is kept.
+repeats one that a replaced, added or missing word turns into it.  Dropping that word from both
+gives equal texts, so lines are joined on hashes of the texts that remain after each deletion.
+The words of lines that meet are then compared, and the earliest line of every match is kept.
 
 Emitting every deletion of every line would multiply the corpus.  One edited word leaves
 one half of a line as it was, so lines are first joined on their halves, and only lines
@@ -92,7 +93,17 @@ def _deletions(lines: DataFrame) -> DataFrame:
         F.bit_xor("here").over(whole).alias("all"), F.bit_xor("lower").over(whole).alias("lower_all"),
     ).where("at BETWEEN first AND last")
     left = F.xxhash64("at", xor("head", "here", "lower_head", "lower_all"))
-    return combined.select("line", "place", F.explode(F.array(left, F.xxhash64("at", "all"))).alias("hash")).distinct()
+    hashes = F.explode(F.array(left, F.xxhash64("at", "all")))
+    return combined.select("line", "place", "at", hashes.alias("hash")).distinct()
+
+
+def _one_edit(words: str, other: str, at: str) -> Column:
+    """Whether replacing, adding or dropping the word at ``at`` at most turns one line into the other."""
+    head = lambda line: F.slice(line, F.lit(1), F.col(at))
+    tail = lambda line, skipped: F.slice(line, F.col(at) + 1 + skipped, F.size(line))
+    return (head(words) == head(other)) & (
+        (tail(words, 1) == tail(other, 1)) | (tail(words, 0) == tail(other, 1)) | (tail(words, 1) == tail(other, 0))
+    )
 
 
 def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -125,11 +136,17 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         .select("w.*", plain_words(F.get("said", F.col("w.line_no"))).alias("words"))
         .where(F.xxhash64("words") == F.col("line"))
     )
-    deletions = _deletions(stored(found.drop("line_no"), "near-lines"))
+    spoken = stored(found.drop("line_no"), "near-lines")
+    deletions = _deletions(spoken)
     earliest = deletions.groupBy("hash").agg(F.min("place").alias("first"), F.max("place").alias("last"))
-    edited = (
+    met = (
         deletions.join(earliest.where("first < last").drop("last"), "hash")
-        .where("first < place").select("line", F.lit(True).alias("edited")).distinct()
+        .where("first < place").groupBy("line", "place", "first").agg(F.min("at").alias("at"))
+    )
+    edited = (
+        met.join(spoken.select("line", "place", "words"), ["line", "place"])
+        .join(spoken.select(F.col("place").alias("first"), F.col("words").alias("other")), "first")
+        .where(_one_edit("words", "other", "at")).select("line", F.lit(True).alias("edited")).distinct()
     )
 
     judged = distinct.drop("halves").join(edited, "line", "left").where("n > 1 OR edited")

@@ -333,6 +333,22 @@ def test_removed_lines_equal_all_pairs(spark):
             assert cleaned[key] == (text if text is None or key is None else "\n".join(left))
 
 
+def test_lines_that_meet_are_compared_by_their_words(spark):
+    line = "a b c d e f g h".split()
+    others = {"same": line, "replaced": [*line[:3], "x", *line[4:]], "added": [*line[:3], "x", *line[3:]], "dropped": line[:3] + line[4:],
+              "two": [*line[:3], "x", "y", *line[5:]], "longer": [*line, "x", "y"], "end": [*line, "x"]}
+    rows = [(name, line, other, len(line) if name in ("end", "longer") else 3) for name, other in others.items()]
+    frame = spark.createDataFrame(rows, "name string, words array<string>, other array<string>, at int")
+    near = frame.where(line_dedup._one_edit("words", "other", "at")).collect()
+    assert {r.name for r in near} == {"same", "replaced", "added", "dropped", "end"}
+
+
+def test_a_store_without_files_is_an_empty_one(spark, tokenizer, tmp_path):
+    (tmp_path / tokenizer.version / "_temporary").mkdir(parents=True)
+    docs = spark.createDataFrame([(1, "some text")], DOCS)
+    assert token_counts.count_tokens(docs, tokenizer, f"file://{tmp_path}").first().n_tokens > 0
+
+
 def test_unmarked_turns_get_their_role(spark):
     # A chat made up for the test; the second question and answer have no marker.
     chat = "System: Be brief.\n\nUser: How do I sort a list?\n\nAssistant: Call sort on it.\nIt sorts in place, so nothing is returned and the list itself has a new order.\n\nAnd backwards?\n\nA: Pass reverse."
