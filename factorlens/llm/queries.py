@@ -26,7 +26,7 @@ from factorlens.llm import (
     warc_archive,
 )
 from factorlens.llm.storage import stored
-from factorlens.session import job_dir, read_table
+from factorlens.session import job_dir, read_table, shared_dir
 
 TOKENIZER = "byte_bpe_50k.json"
 
@@ -36,9 +36,12 @@ def _tokenizer() -> tokenizing.TokenizerFile:
 
 
 def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Bytes and tokens of every document, and whether it exceeds 512 tokens."""
+    """Bytes and tokens of every document, and whether it exceeds 512 tokens.
+
+    Counts stay in the shared folder, so a later run encodes only texts that no run has seen.
+    """
     docs = read_table(spark, root, "documents").select("doc_id", "text")
-    counts = token_counts.count_tokens(docs, _tokenizer(), job_dir(spark, "token-counts"))
+    counts = token_counts.count_tokens(docs, _tokenizer(), f"{shared_dir(spark)}/factorlens/token-counts")
     return counts.withColumn("over_limit", F.col("n_tokens") > 512)
 
 

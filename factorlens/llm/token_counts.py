@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from factorlens.llm.storage import path_exists, with_helpers
 from factorlens.llm.tokenizing import TokenizerFile, load_encoder
 
+#: Named when the store is read, since a run that was stopped early may have left it without a file.
+_COUNTS = "digest binary, n_tokens long"
+
 
 def _encode_counts(file: TokenizerFile) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -64,8 +67,8 @@ def _counted(
     # Copies meet in the map-side half of the aggregation, so a text with many copies is sent once per task.
     distinct = keyed.groupBy(F.col("_digest").alias("digest")).agg(F.first("_content").alias("content"))
     if path_exists(spark, store):
-        distinct = distinct.join(spark.read.parquet(store).select("digest"), "digest", "left_anti")
-    distinct.mapInArrow(_encode_counts(tokenizer), "digest binary, n_tokens long").write.mode("append").parquet(store)
+        distinct = distinct.join(spark.read.schema(_COUNTS).parquet(store).select("digest"), "digest", "left_anti")
+    distinct.mapInArrow(_encode_counts(tokenizer), _COUNTS).write.mode("append").parquet(store)
 
-    stored = spark.read.parquet(store).groupBy(F.col("digest").alias("_digest")).agg(F.max("n_tokens").alias("n_tokens"))
+    stored = spark.read.schema(_COUNTS).parquet(store).groupBy(F.col("digest").alias("_digest")).agg(F.max("n_tokens").alias("n_tokens"))
     return keyed.drop("_content").join(stored, "_digest").select(*keep, "n_bytes", "n_tokens")
