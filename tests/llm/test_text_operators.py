@@ -144,6 +144,15 @@ def test_a_sentence_in_all_items_gives_one_pair_for_each_document(spark):
     assert len(pairs) == 20 and max(r["count"] for r in pairs) <= 5
 
 
+def test_a_long_document_full_of_passages_fits_a_task(spark):
+    item = sentence(7, 40)
+    found = benchmark_decontamination.find_leaks(
+        spark.createDataFrame([(1, " ".join([item] * 400)), (2, sentence(9, 40))], DOCS),
+        spark.createDataFrame([(5, item), (6, sentence(8, 40))], "item_id long, text string"),
+    )
+    assert [(r.doc_id, r.item_id) for r in found.collect()] == [(1, 5)]
+
+
 def test_masks_meet_every_passage_with_a_fifth_of_its_words_replaced():
     from itertools import combinations
 
