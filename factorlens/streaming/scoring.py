@@ -10,29 +10,26 @@ each micro-batch read, so a restarted stream neither skips nor repeats one.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..operators.models import examples, model_path
+from ..operators.models import examples, latest_runs, predictions
 from ..plans import incremental as inc
 
 BAR_LINE_SCHEMA = "file_name string, line_no bigint, line string"
 
 
-def saved_models(spark: SparkSession, models_dir: str, keys: list) -> dict:
-    """Load once the saved model of every series that has one."""
-    return {k: PipelineModel.load(model_path(models_dir, k)) for k in keys if inc.path_exists(spark, model_path(models_dir, k))}
+def saved_models(spark: SparkSession, models_dir: str) -> DataFrame:
+    """The saved models of all series, read from their files once."""
+    return latest_runs(spark, models_dir).persist()
 
 
 def start_scoring_stream(
     spark: SparkSession,
     landing: str,
     markets: DataFrame,
-    models: dict,
+    models: DataFrame | None,
     state_dir: str,
     checkpoint_dir: str,
     files_per_batch: int = 1,
@@ -44,16 +41,8 @@ def start_scoring_stream(
     def write_batch(df: DataFrame, batch_id: int) -> None:
         changed = inc.bar_rows(inc.merge_bar_batch(spark, df, markets, f"{state_dir}/bar_history", batch_id))
         ex = examples(changed).persist()
-        keys = sorted(r[0] for r in ex.select("market_id").distinct().collect())
-
-        def score(k):
-            rows = ex.where(F.col("market_id") == F.lit(k)).coalesce(1)
-            scored = models[k].transform(rows) if k in models else rows.withColumn("prediction", F.lit(None))
-            out = scored.select("dt", "label", F.col("prediction").cast("double").alias("prediction"))
-            out.write.mode("overwrite").parquet(f"{scores_dir}/batch={batch_id}/market_id={k}")
-
-        with ThreadPoolExecutor(max_workers=2 * spark.sparkContext.defaultParallelism) as pool:
-            list(pool.map(score, keys))
+        scored = predictions(models, ex) if models else ex.withColumn("prediction", F.lit(None).cast("double"))
+        scored.select("market_id", "dt", "label", "prediction").write.mode("overwrite").parquet(f"{scores_dir}/batch={batch_id}")
         # bars revised into rows without complete features lose their score
         retired = changed.join(ex.select("market_id", "dt"), ["market_id", "dt"], "left_anti").select("market_id", "dt")
         retired.write.mode("overwrite").parquet(f"{state_dir}/retired/batch={batch_id}")

@@ -7,7 +7,7 @@ import datetime as dt
 import numpy as np
 import pandas as pd
 
-from factorlens.operators.models import by_series, fit_save_score, forest
+from factorlens.operators.models import MODEL_FEATURES, assemble, boosted, by_series, fit_per_series, fit_save_score, forest, predictions
 from factorlens.operators.rollup import interval_bars
 from factorlens.plans import common, correlation, modeling, trading
 from factorlens.plans import incremental as inc
@@ -45,6 +45,27 @@ def test_fits_resume_share_series_and_keep_those_without_training_rows(spark, tm
     assert len(rest[2]) == 10 and rest[2].notna().all()
 
 
+def test_all_series_are_fitted_by_one_query_and_boosted_as_by_spark_ml(spark):
+    rng = np.random.default_rng(3)
+    rows = [
+        (market, FIRST + dt.timedelta(days=day), float(rng.normal(market, 1)), *map(float, rng.integers(0, 90, 4)))
+        for market in range(8)
+        for day in range(20 + 20 * market)
+    ]
+    table = spark.createDataFrame(rows, ["market_id", "dt", "label", *MODEL_FEATURES])
+    jobs = lambda: len(spark.sparkContext.statusTracker().getJobIdsForGroup())
+    before = jobs()
+    models = fit_per_series(table, boosted).toPandas()
+    assert jobs() - before < 8 and len(models) == 8 * 3
+    got = predictions(fit_per_series(table, boosted), table).toPandas().set_index(["market_id", "dt"])["prediction"]
+    for market in (0, 7):
+        mine = assemble(table.where(f"market_id = {market}"))
+        learned = boosted().fit(mine)
+        assert [t.numNodes for t in learned.trees] == list(models.loc[models["market_id"] == market].sort_values("tree")["nodes"])
+        want = learned.transform(mine).toPandas().set_index(["market_id", "dt"])["prediction"]
+        assert np.allclose(got[want.index], want, rtol=1e-12)
+
+
 def test_streamed_bars_of_markets_without_a_model_have_no_prediction(spark, sf0001, tmp_path):
     read_table(spark, sf0001, "bar_lines").select("file_name", "line_no", "line").coalesce(1).write.parquet(f"{tmp_path}/landing")
     scoring.start_scoring_stream(
