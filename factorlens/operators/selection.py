@@ -5,13 +5,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import combinations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import job_dir
+from ..sources.sinks import store
 from .correlation import is_present, rank_correlation
 
 PICKS = "market_id bigint, position int, factor string, relevance double, redundancy double"
+#: Series of either side that a task compares with each other, and outside series that are ranked together.
+BLOCK, COLUMNS = 512, 64
 
 
 def pair_correlations(panel: DataFrame, columns: Sequence[str], by: str = "market_id") -> DataFrame:
@@ -55,16 +60,115 @@ def distinct_order(panel: DataFrame, target: str, candidates: Sequence[str]) ->
     return pairs.groupBy("market_id").applyInPandas(_pick_in_turn(target), PICKS)
 
 
+def _packed(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """One row for each series, with its ``days`` and ``values`` side by side, stored in the shared folder."""
+    days = F.collect_list(F.struct(F.unix_date("dt").alias("day"), F.col(value).alias("value")))
+    packed = rows.where(is_present(value)).groupBy(*keys).agg(days.alias("_days"))
+    packed = packed.select(*keys, F.col("_days.day").alias("days"), F.col("_days.value").alias("values"))
+    return store(rows.sparkSession, packed, f"{job_dir(rows.sparkSession, 'packed_series')}/series")
+
+
+def _ties(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Places in ascending order, and how many values are below and how many at or below each value."""
+    by_value = np.argsort(values, kind="stable")
+    ordered = values[by_value]
+    return by_value, np.searchsorted(ordered, values, "left"), np.searchsorted(ordered, values, "right")
+
+
+def _columns(days: np.ndarray, series: Sequence[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, ...]:
+    """Series as columns over common ``days``: what is present, the days by value, and where each value's ties begin and end."""
+    shape = len(days), len(series)
+    present, ordered = np.zeros(shape, bool), np.full(shape, len(days))
+    begin, end = np.zeros(shape, np.int64), np.zeros(shape, np.int64)
+    for at, (day, value) in enumerate(series):
+        place = np.searchsorted(days, day)
+        by_value, below, up_to = _ties(value)
+        present[place, at] = True
+        ordered[: len(day), at] = place[by_value]
+        begin[place, at], end[place, at] = below * len(series) + at, up_to * len(series) + at
+    return present, ordered, begin, end
+
+
+def _running(flags: np.ndarray) -> np.ndarray:
+    """How many flags are set before each row, and in all rows."""
+    out = np.zeros((len(flags) + 1, flags.shape[1]))
+    np.cumsum(flags, axis=0, out=out[1:])
+    return out
+
+
+def common_day_correlations(days: np.ndarray, columns: tuple[np.ndarray, ...], day: np.ndarray, value: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Spearman's rho (NaN where a side is constant) and the number of common days of one series with each column.
+
+    A value's rank among the common days follows from how many of those days come before it in the order
+    of the whole series, so each series is sorted only once.
+    """
+    present, ordered, begin, end = columns
+    known = np.isin(day, days)
+    day, value = day[known], value[known]
+    place = np.searchsorted(days, day)
+    by_value, below, up_to = _ties(value)
+    both = present[place]
+    before = _running(both[by_value])
+    own = (before[below] + before[up_to] + 1) * both  # twice the average rank, a whole number
+    here = np.zeros(len(days) + 1, bool)
+    here[place] = True
+    before = _running(here[ordered]).ravel()
+    other = (before[begin[place]] + before[end[place]] + 1) * both
+    n = both.sum(axis=0)
+    total = (n * (n + 1.0)) ** 2
+    spread = lambda a, b: n * np.einsum("ij,ij->j", a, b) - total
+    size = np.sqrt(spread(own, own) * spread(other, other))
+    rho = np.divide(spread(own, other), size, out=np.full(len(n), np.nan), where=size > 0)
+    return np.clip(rho, -1.0, 1.0), n
+
+
+PAIRS = "market_id bigint, chain string, factor string, rho double, n bigint"
+
+
+def _compare_blocks(k: int, min_days: int):
+    """Each market's strongest pairs with one block of outside series."""
+
+    def run(markets: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        if len(markets) and len(others):
+            others = others.sort_values(["chain", "factor"], na_position="first")
+            chain, factor = others["chain"].to_numpy(object), others["factor"].to_numpy(object)
+            days = np.unique(np.concatenate(others["days"].to_list()))
+            series = list(zip(others["days"], others["values"]))
+            blocks = [_columns(days, series[at : at + COLUMNS]) for at in range(0, len(series), COLUMNS)]
+            for market, own, day, value in zip(*(markets[c] for c in ("market_id", "own_chain", "days", "values"))):
+                rho, n = (np.concatenate(x) for x in zip(*(common_day_correlations(days, b, day, value) for b in blocks)))
+                outside = np.array([c is not None for c in chain]) if own is None else chain != own
+                left = np.flatnonzero(outside & (n >= min_days) & ~np.isnan(rho))
+                left = left[np.argsort(-np.abs(rho[left]), kind="stable")]
+                strength = np.abs(rho[left])
+                # Strengths count to 9 decimals.  Of equal ones the first k by name are enough.
+                keep = strength >= (strength[k - 1] - 2e-9 if len(left) > k else 0)
+                keep &= np.arange(len(left)) - np.searchsorted(-strength, -strength) < k
+                found += [(market, chain[i], factor[i], rho[i], n[i]) for i in left[keep]]
+        return pd.DataFrame(found, columns=["market_id", "chain", "factor", "rho", "n"])
+
+    return run
+
+
 def strongest_pairs(changes: DataFrame, others: DataFrame, k: int, min_days: int) -> DataFrame:
     """Per market, the ``k`` outside series whose daily changes move most with the market's.
 
     ``changes`` has ``market_id``, ``own_chain``, ``dt`` and ``change``; ``others`` has ``chain``, ``factor``, ``dt`` and
-    ``other``.  A market's own chain is left out, as are pairs with fewer than ``min_days`` common days.
+    ``other``; both have one row for each series and day.  A market's own chain is left out, as are pairs with fewer
+    than ``min_days`` common days.
+
+    Every market is compared with every outside series.  Series are packed into rows and meet in blocks, so
+    that days of pairs are never shuffled, and a block returns only its markets' strongest pairs.
     """
-    keys = ["market_id", "chain", "factor"]
-    both = changes.where(is_present("change")).join(others.where(is_present("other")), "dt")
-    both = both.where(~F.col("own_chain").eqNullSafe(F.col("chain")))
-    rho = rank_correlation(both, "change", "other", keys).where((F.col("n") >= min_days) & F.col("rho").isNotNull())
+    markets, series = _packed(changes, ["market_id", "own_chain"], "change"), _packed(others, ["chain", "factor"], "other")
+    rows, columns = (max(1, -(-df.count() // BLOCK)) for df in (markets, series))
+    dealt = lambda key, n: F.pmod(F.xxhash64(*key), F.lit(n)).cast("int")
+    each = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    left = markets.withColumn("_row", dealt(["market_id"], rows)).withColumn("_column", each(columns))
+    right = series.withColumn("_column", dealt(["chain", "factor"], columns)).withColumn("_row", each(rows))
+    left, right = (df.repartition(rows * columns, "_row", "_column").groupBy("_row", "_column") for df in (left, right))
+    rho = left.cogroup(right).applyInPandas(_compare_blocks(k, min_days), PAIRS)
     order = Window.partitionBy("market_id").orderBy(F.round(F.abs("rho"), 9).desc(), "chain", "factor")
     ranked = rho.withColumn("position", F.row_number().over(order)).where(F.col("position") <= k)
     return ranked.select("market_id", "position", "chain", "factor", "rho", "n")

@@ -11,6 +11,7 @@ import pandas as pd
 import pytest
 
 from factorlens.config import FEATURE_CANDIDATES
+from factorlens.operators import selection
 from factorlens.operators.metrics import error_difference_interval
 from factorlens.operators.quality import repaired_bars, sudden_changes
 from factorlens.plans import common, correlation, ingest, trading
@@ -137,6 +138,31 @@ def test_outside_chains_equal_pandas(spark, name):
     assert all(got[k][:2] == want[k][:2] and got[k][2:] == pytest.approx(want[k][2:], abs=1e-7) for k in want)
 
 
+def test_outside_series_meet_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(selection, "BLOCK", 2)
+    rng = np.random.default_rng(3)
+    days = lambda: sorted(int(d) for d in rng.choice(60, 50, replace=False))
+    markets = {(m, own): {d: float(rng.integers(9)) for d in days()} for m, own in enumerate(["a", "b", None, "z", "a"])}
+    chains = {(c, f): {d: float(rng.integers(9)) for d in days()} for c in "abcd" for f in ("alt_price", "alt_txns")}
+    chains["d", "alt_price"] = dict.fromkeys(range(60), 1.0)  # constant: no correlation
+    rows = lambda series: [(*key, DAY + dt.timedelta(d), v) for key, values in series.items() for d, v in values.items()]
+    changes = spark.createDataFrame(rows(markets), "market_id long, own_chain string, dt date, change double")
+    others = spark.createDataFrame(rows(chains), "chain string, factor string, dt date, other double")
+    got = selection.strongest_pairs(changes, others, 3, 40)
+    assert "Join" not in got._jdf.queryExecution().optimizedPlan().toString()  # days of pairs are not spread out
+    want = {}
+    for (market, own), x in markets.items():
+        found = []
+        for (chain, factor), y in chains.items():
+            both = [d for d in x if d in y]
+            r = rho(pd.Series([x[d] for d in both]), pd.Series([y[d] for d in both]))
+            if chain != own and len(both) >= 40 and r is not None:
+                found.append((-round(abs(r), 9), chain, factor, r, len(both)))
+        want |= {(market, i + 1): row[1:] for i, row in enumerate(sorted(found)[:3])}
+    got = {(r.market_id, r.position): (r.chain, r.factor, pytest.approx(r.rho), r.n) for r in got.collect()}
+    assert got == want and len(want) > 9
+
+
 def test_error_intervals(spark):
     rng = np.random.default_rng(5)
     rows = []
