@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..session import job_dir
 from ..sources.sinks import store
-from .correlation import is_present, rank_correlation
+from .correlation import common_day_correlations, is_present, rank_correlation, series_columns
 
 PICKS = "market_id bigint, position int, factor string, relevance double, redundancy double"
 #: Series of either side that a task compares with each other, and outside series that are ranked together.
@@ -68,60 +68,6 @@ def _packed(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     return store(rows.sparkSession, packed, f"{job_dir(rows.sparkSession, 'packed_series')}/series")
 
 
-def _ties(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Places in ascending order, and how many values are below and how many at or below each value."""
-    by_value = np.argsort(values, kind="stable")
-    ordered = values[by_value]
-    return by_value, np.searchsorted(ordered, values, "left"), np.searchsorted(ordered, values, "right")
-
-
-def _columns(days: np.ndarray, series: Sequence[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, ...]:
-    """Series as columns over common ``days``: what is present, the days by value, and where each value's ties begin and end."""
-    shape = len(days), len(series)
-    present, ordered = np.zeros(shape, bool), np.full(shape, len(days))
-    begin, end = np.zeros(shape, np.int64), np.zeros(shape, np.int64)
-    for at, (day, value) in enumerate(series):
-        place = np.searchsorted(days, day)
-        by_value, below, up_to = _ties(value)
-        present[place, at] = True
-        ordered[: len(day), at] = place[by_value]
-        begin[place, at], end[place, at] = below * len(series) + at, up_to * len(series) + at
-    return present, ordered, begin, end
-
-
-def _running(flags: np.ndarray) -> np.ndarray:
-    """How many flags are set before each row, and in all rows."""
-    out = np.zeros((len(flags) + 1, flags.shape[1]))
-    np.cumsum(flags, axis=0, out=out[1:])
-    return out
-
-
-def common_day_correlations(days: np.ndarray, columns: tuple[np.ndarray, ...], day: np.ndarray, value: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Spearman's rho (NaN where a side is constant) and the number of common days of one series with each column.
-
-    A value's rank among the common days follows from how many of those days come before it in the order
-    of the whole series, so each series is sorted only once.
-    """
-    present, ordered, begin, end = columns
-    known = np.isin(day, days)
-    day, value = day[known], value[known]
-    place = np.searchsorted(days, day)
-    by_value, below, up_to = _ties(value)
-    both = present[place]
-    before = _running(both[by_value])
-    own = (before[below] + before[up_to] + 1) * both  # twice the average rank, a whole number
-    here = np.zeros(len(days) + 1, bool)
-    here[place] = True
-    before = _running(here[ordered]).ravel()
-    other = (before[begin[place]] + before[end[place]] + 1) * both
-    n = both.sum(axis=0)
-    total = (n * (n + 1.0)) ** 2
-    spread = lambda a, b: n * np.einsum("ij,ij->j", a, b) - total
-    size = np.sqrt(spread(own, own) * spread(other, other))
-    rho = np.divide(spread(own, other), size, out=np.full(len(n), np.nan), where=size > 0)
-    return np.clip(rho, -1.0, 1.0), n
-
-
 PAIRS = "market_id bigint, chain string, factor string, rho double, n bigint"
 
 
@@ -135,7 +81,7 @@ def _compare_blocks(k: int, min_days: int):
             chain, factor = others["chain"].to_numpy(object), others["factor"].to_numpy(object)
             days = np.unique(np.concatenate(others["days"].to_list()))
             series = list(zip(others["days"], others["values"]))
-            blocks = [_columns(days, series[at : at + COLUMNS]) for at in range(0, len(series), COLUMNS)]
+            blocks = [series_columns(days, series[at : at + COLUMNS]) for at in range(0, len(series), COLUMNS)]
             for market, own, day, value in zip(*(markets[c] for c in ("market_id", "own_chain", "days", "values"))):
                 rho, n = (np.concatenate(x) for x in zip(*(common_day_correlations(days, b, day, value) for b in blocks)))
                 outside = np.array([c is not None for c in chain]) if own is None else chain != own

@@ -123,31 +123,11 @@ def factor_lead_lag_correlation(spark: SparkSession, root: str, max_lag: int = 7
 
     Lag 0 is the same-day correlation of the report; a factor whose rho is
     strongest at a positive lag moves before the price rather than with it.
-    Shifts count bar days (rows of the market's filled panel), taken by one
-    window per market, which the calendar bounds to one row per day.
+    Shifts count bar days (rows of the market's filled panel).
     """
     filled = common.filled_panel(spark, root)
     factors = [f for f in CORRELATION_FACTORS if f != "close"]
-    by_day = Window.partitionBy("market_id").orderBy("dt")
-    shifted = filled.select(
-        "market_id",
-        "dt",
-        "close",
-        *[
-            (F.col(f) if k == 0 else F.lag(f, k).over(by_day)).cast("double").alias(f"{f}__{k}")
-            for f in factors
-            for k in range(max_lag + 1)
-        ],
-    )
-    cells = [
-        F.struct(F.lit(f).alias("factor"), F.lit(k).alias("lag"), F.col(f"{f}__{k}").alias("value"))
-        for f in factors
-        for k in range(max_lag + 1)
-    ]
-    long = shifted.select("market_id", "dt", "close", F.explode(F.array(*cells)).alias("c")).select(
-        "market_id", "dt", "c.factor", "c.lag", "c.value", "close"
-    )
-    return corr.factor_correlations(long, by=("market_id", "lag")).select("market_id", "factor", "lag", "rho", "n")
+    return corr.lead_lag_correlations(filled, factors, max_lag)
 
 
 def return_factor_correlation(spark: SparkSession, root: str) -> DataFrame:

@@ -169,6 +169,11 @@ def test_lead_lag_correlation_matches_shifted_pandas(spark, root):
                 assert close(None if pd.isna(row["rho"]) else float(row["rho"]), rho), (m, f, k)
 
 
+def test_lead_lag_correlation_shuffles_no_copies_of_days(spark, sf0001):
+    plan = correlation.factor_lead_lag_correlation(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate" not in plan and "Expand" not in plan
+
+
 @pytest.mark.parametrize("root", roots())
 def test_return_correlation_matches_pandas_changes(spark, root):
     got = correlation.return_factor_correlation(spark, folder(root)).toPandas().set_index(["market_id", "factor"])
