@@ -66,6 +66,14 @@ def test_sudden_changes_equal_plain_python(spark):
     assert any(score is None for *_, score in want.values())
 
 
+def test_sudden_changes_of_short_series_and_many_windows(spark):
+    rng = np.random.default_rng(4)
+    rows = [("close", str(s), DAY + dt.timedelta(i), float(v)) for s, n in enumerate((1, 4, 5, 90)) for i, v in enumerate(rng.lognormal(size=n))]
+    got = sudden_changes(spark.createDataFrame(rows, "factor string, series string, dt date, value double"), 4, 2)
+    assert "collect_list" not in got._jdf.queryExecution().optimizedPlan().toString()  # no copy of a window for each day
+    assert_same_anomalies(got.collect(), plain_anomalies(rows, 4, 2))
+
+
 @pytest.mark.parametrize("name", ["sf0.001", "odd"])
 def test_feed_anomalies_cover_every_feed(spark, name):
     root = str(data_root() / name)
