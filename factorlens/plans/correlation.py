@@ -28,10 +28,10 @@ def factor_correlation_report(spark: SparkSession, root: str, factor_chain: str
     out = out_dir or job_dir(spark, "factor_correlation_report")
     lines = common.stored_lines(spark, root, out)
     store(spark, bar_source.quarantine(lines), f"{out}/quarantine")
-    b = store(spark, bar_source.bars_from_versions(bar_source.day_versions(lines)), f"{out}/bars", ["market_id"])
+    b = store(spark, bar_source.bars_from_versions(bar_source.day_versions(lines)), f"{out}/bars")
     p = common.panel(spark, root, factor_chain, bar_table=b)
     means = store(spark, fit_surrogates(p, FEED_COLUMNS), f"{out}/fill_values")
-    filled = store(spark, apply_fill(p, means, FEED_COLUMNS), f"{out}/filled_panel", ["market_id"])
+    filled = store(spark, apply_fill(p, means, FEED_COLUMNS), f"{out}/filled_panel")
     result = corr.factor_correlations(common.long_form(filled, CORRELATION_FACTORS))
     return store(spark, result, f"{out}/correlations")
 

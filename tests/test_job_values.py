@@ -7,8 +7,10 @@ import math
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from factorlens.plans import common, evaluation, ingest, modeling
+from factorlens.sources.sinks import compare_stored, write_table
 
 from .conftest import data_root
 
@@ -94,6 +96,23 @@ def test_quality_report(spark, name):
     assert rows(ingest.feed_quality_report(spark, root)) == sorted(want, key=repr)
 
 
+def test_partitioned_tables_are_written_by_many_tasks(spark, tmp_path):
+    rows = spark.range(64).select(F.col("id").alias("market_id"), F.lit(1.0).alias("rho"))
+    write_table(rows, str(tmp_path / "rho"), ["market_id"])
+    files = [p.name for p in (tmp_path / "rho").glob("market_id=*/part-*")]
+    assert len(files) == 64 and len({name.split("-")[1] for name in files}) > 4
+
+
+def test_stored_rows_are_compared_as_a_multiset(spark):
+    table = lambda *rows: spark.createDataFrame(rows, "market_id long, rho double")
+    same = lambda a, b: tuple(compare_stored(a, b).first())
+    a, none, nan = (1, 0.5), (2, None), (3, float("nan"))
+    assert same(table(a, a, none, nan), table(nan, a, none, a)) == (4, True)
+    assert same(table(a, a, none), table(a, none, none)) == (3, False)
+    assert same(table(a), table()) == (1, False) and same(table(), table(a)) == (0, False)
+    assert same(table(), table()) == (0, True)
+
+
 def test_written_tables_hold_their_results(spark, sf0001):
     got = {r.table_name: (r.rows, r.matches) for r in evaluation.write_result_tables(spark, sf0001).collect()}
     markets = common.bars(spark, sf0001).select("market_id").distinct().count()
